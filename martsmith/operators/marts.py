@@ -155,6 +155,11 @@ def loan_mart_missing_rows(source: DataFrame, mart: DataFrame, keys: list[str] =
     return source.join(mart.select(*keys), keys, "left_anti")
 
 
+def loan_mart_missing_count(source: DataFrame, mart: DataFrame, keys: list[str] = DEAL_VERSION_KEY) -> DataFrame:
+    """One row: the number of source rows whose key is absent from the mart."""
+    return loan_mart_missing_rows(source, mart, keys).agg(F.count(F.lit(1)).alias("missing_count"))
+
+
 def load_strategy(source: DataFrame, mart: DataFrame, keys: list[str] = DEAL_VERSION_KEY, threshold: float = 0.3) -> DataFrame:
     """One row ``(total_rows, missing_count, missing_ratio, strategy)``.
 

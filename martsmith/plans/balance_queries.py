@@ -25,6 +25,29 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 # ------------------------------------------------------------------ repairs
 
 
+def repair_sql(source: str, target: str, neighbour: str, step: int) -> str:
+    """SQL of one repair over the relation ``source``, as a self-join and grouped maximum."""
+    return f"""
+SELECT b.account_rk, b.effective_date,
+       {"COALESCE(c.fix, b.account_in_sum)" if target == "account_in_sum" else "b.account_in_sum"} AS account_in_sum,
+       {"COALESCE(c.fix, b.account_out_sum)" if target == "account_out_sum" else "b.account_out_sum"} AS account_out_sum,
+       b.processed_dttm
+FROM {source} b
+LEFT JOIN (
+    SELECT cur.account_rk, cur.effective_date, MAX(nb.{neighbour}) AS fix
+    FROM {source} cur
+    JOIN {source} nb ON cur.account_rk = nb.account_rk AND nb.effective_date = cur.effective_date + INTERVAL '{step} day'
+    WHERE cur.{target} <> nb.{neighbour}
+    GROUP BY cur.account_rk, cur.effective_date
+) c ON b.account_rk = c.account_rk AND b.effective_date = c.effective_date
+"""
+
+
+OPENING_BALANCE_REPAIR_SQL = repair_sql("account_balances", "account_in_sum", "account_out_sum", -1)
+CLOSING_BALANCE_REPAIR_SQL = repair_sql("account_balances", "account_out_sum", "account_in_sum", 1)
+BALANCE_REPAIR_SEQUENCE_SQL = repair_sql(f"({OPENING_BALANCE_REPAIR_SQL})", "account_out_sum", "account_in_sum", 1)
+
+
 def opening_balance_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Balances with each opening set to the previous calendar day's closing where they differ."""
     (balances,) = _tables(spark, folder, "account_balances")
@@ -49,6 +72,18 @@ def balance_repair_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return ops.repair_change_log(balances)
 
 
+BALANCE_REPAIR_AMBIGUOUS_KEYS_SQL = """
+SELECT cur.account_rk, cur.effective_date, COUNT(DISTINCT prev.account_out_sum) AS candidates,
+       MAX(prev.account_out_sum) AS chosen, MIN(prev.account_out_sum) AS smallest
+FROM account_balances cur
+JOIN account_balances prev
+  ON cur.account_rk = prev.account_rk AND prev.effective_date = cur.effective_date - INTERVAL 1 DAY
+WHERE cur.account_in_sum <> prev.account_out_sum
+GROUP BY cur.account_rk, cur.effective_date
+HAVING COUNT(DISTINCT prev.account_out_sum) > 1
+"""
+
+
 def balance_repair_ambiguous_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Account days where the opening repair has several distinct candidate values."""
     (balances,) = _tables(spark, folder, "account_balances")
@@ -80,6 +115,22 @@ def balance_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.calendar_gaps(balances)
 
 
+# Brute force: every day of each account's span, minus the loaded days, grouped into
+# runs of consecutive days (day number minus its rank is constant within a run).
+BALANCE_CALENDAR_GAPS_SQL = """
+WITH span AS (SELECT account_rk, MIN(effective_date) AS lo, MAX(effective_date) AS hi
+              FROM account_balances WHERE account_rk IS NOT NULL GROUP BY account_rk),
+days AS (SELECT account_rk, CAST(d AS DATE) AS day FROM span, generate_series(lo, hi, INTERVAL 1 DAY) t(d)),
+empty AS (SELECT account_rk, day FROM days
+          WHERE NOT EXISTS (SELECT 1 FROM account_balances b WHERE b.account_rk = days.account_rk AND b.effective_date = days.day)),
+runs AS (SELECT account_rk, day,
+                datediff('day', DATE '2000-01-01', day) - ROW_NUMBER() OVER (PARTITION BY account_rk ORDER BY day) AS run
+         FROM empty)
+SELECT account_rk, MIN(day) AS gap_from, MAX(day) AS gap_to, CAST(COUNT(*) AS INTEGER) AS gap_days
+FROM runs GROUP BY account_rk, run
+"""
+
+
 def balance_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Account days loaded more than once and whether their amounts conflict."""
     (balances,) = _tables(spark, folder, "account_balances")
@@ -194,6 +245,40 @@ def currency_dict_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def uncovered_runs_sql(table: str, key: str) -> str:
+    """SQL of the uncovered runs of a validity-range table.
+
+    A run starts at the span start or the day after some range ends, on a day no
+    range covers; it ends the day before the next range starts, or at the span end.
+    """
+    return f"""
+WITH r AS (SELECT {key} AS k, effective_from_date AS f, effective_to_date AS t FROM {table}
+           WHERE {key} IS NOT NULL AND effective_from_date IS NOT NULL AND effective_to_date IS NOT NULL),
+span AS (SELECT k, MIN(f) AS lo, MAX(t) AS hi FROM r GROUP BY k),
+v AS (SELECT * FROM r WHERE f <= t),
+starts AS (SELECT k, lo AS s FROM span
+           UNION SELECT v.k, CAST(v.t + INTERVAL 1 DAY AS DATE) FROM v JOIN span USING (k) WHERE v.t < span.hi),
+open_starts AS (SELECT * FROM starts WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.k = starts.k AND v.f <= starts.s AND v.t >= starts.s))
+SELECT o.k AS {key}, o.s AS gap_from,
+       COALESCE(CAST((SELECT MIN(v.f) FROM v WHERE v.k = o.k AND v.f > o.s) - INTERVAL 1 DAY AS DATE), span.hi) AS gap_to,
+       CAST(datediff('day', o.s, COALESCE(CAST((SELECT MIN(v.f) FROM v WHERE v.k = o.k AND v.f > o.s) - INTERVAL 1 DAY AS DATE), span.hi)) + 1 AS INTEGER) AS gap_days
+FROM open_starts o JOIN span USING (k)
+WHERE o.s <= span.hi
+"""
+
+
+CURRENCY_DICT_COVERAGE_HOLES_SQL = uncovered_runs_sql("currency_dict", "currency_cd")
+
+CURRENCY_DICT_OVERLAPS_SQL = """
+WITH r AS (SELECT currency_cd, effective_from_date AS f, effective_to_date AS t, currency_name AS n,
+                  ROW_NUMBER() OVER (ORDER BY currency_cd, effective_from_date, effective_to_date, currency_name NULLS FIRST) AS id
+           FROM currency_dict WHERE effective_from_date IS NOT NULL AND effective_to_date IS NOT NULL)
+SELECT a.currency_cd, a.f AS from_a, a.t AS to_a, a.n AS name_a, b.f AS from_b, b.t AS to_b, b.n AS name_b
+FROM r a JOIN r b ON a.currency_cd = b.currency_cd AND a.id < b.id
+WHERE a.f <= b.t AND b.f <= a.t AND a.f <= a.t AND b.f <= b.t
+"""
+
+
 def currency_dict_coverage_holes(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a currency code has no valid name."""
     (currencies,) = _tables(spark, folder, "currency_dict")

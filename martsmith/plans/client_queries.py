@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators import duplicates, graph, intervals
+from martsmith.plans.balance_queries import uncovered_runs_sql
 from martsmith.schemas import CLIENT_HISTORY_COLUMNS, CLIENT_VERSION_KEY
 from martsmith.sources.tables import read_table
 
@@ -83,6 +84,9 @@ def client_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.uncovered_runs(_history(spark, folder), "client_rk")
 
 
+CLIENT_VERSION_GAPS_SQL = uncovered_runs_sql("client_history", "client_rk")
+
+
 def client_versions_valid_on_date(spark: SparkSession, folder: str) -> DataFrame:
     """The client history as of the reporting date."""
     return intervals.valid_on_date(_history(spark, folder), SNAPSHOT_DATE).select(*CLIENT_HISTORY_COLUMNS)

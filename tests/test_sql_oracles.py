@@ -16,6 +16,14 @@ from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = {
     "balance_breaks": (bq.balance_breaks, bq.BALANCE_BREAKS_SQL),
+    "opening_balance_repair": (bq.opening_balance_repair, bq.OPENING_BALANCE_REPAIR_SQL),
+    "closing_balance_repair": (bq.closing_balance_repair, bq.CLOSING_BALANCE_REPAIR_SQL),
+    "balance_repair_sequence": (bq.balance_repair_sequence, bq.BALANCE_REPAIR_SEQUENCE_SQL),
+    "balance_repair_ambiguous_keys": (bq.balance_repair_ambiguous_keys, bq.BALANCE_REPAIR_AMBIGUOUS_KEYS_SQL),
+    "balance_calendar_gaps": (bq.balance_calendar_gaps, bq.BALANCE_CALENDAR_GAPS_SQL),
+    "currency_dict_coverage_holes": (bq.currency_dict_coverage_holes, bq.CURRENCY_DICT_COVERAGE_HOLES_SQL),
+    "currency_dict_overlaps": (bq.currency_dict_overlaps, bq.CURRENCY_DICT_OVERLAPS_SQL),
+    "client_version_gaps": (cq.client_version_gaps, cq.CLIENT_VERSION_GAPS_SQL),
     "balance_duplicate_keys": (bq.balance_duplicate_keys, bq.BALANCE_DUPLICATE_KEYS_SQL),
     "balance_turnover_mart": (bq.balance_turnover_mart, bq.BALANCE_TURNOVER_MART_SQL),
     "balance_currency_at_date": (bq.balance_currency_at_date, bq.BALANCE_CURRENCY_AT_DATE_SQL),
