@@ -16,10 +16,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martsmith.operators import balances as balance_ops
 from martsmith.operators import duplicates, marts
-from martsmith.schemas import CLIENT_VERSION_KEY
+from martsmith.schemas import (
+    CLIENT_VERSION_KEY,
+    DEAL_SCHEMA,
+    DEAL_VERSION_KEY,
+    PRODUCT_SCHEMA,
+    PRODUCT_VERSION_KEY,
+)
+from martsmith.sources import csv
 from martsmith.sources.store import TableStore
 from martsmith.sources.tables import materialize, new_work_folder, table_path
 
@@ -111,6 +119,36 @@ def balance_job(store: TableStore, mart: str = "account_balance_turnover") -> di
     return report
 
 
+# ------------------------------------------------------------------ CSV loads
+
+
+def load_csv(
+    store: TableStore,
+    table: str,
+    paths: list[str],
+    schema: T.StructType,
+    keys: list[str],
+) -> tuple[dict, DataFrame]:
+    """Load CSV files into a store table, skipping rows whose key is already present.
+
+    Encodings are chosen per file and reported; required columns are validated for
+    every file before anything is written. Returns the report (files and encodings,
+    rows read, rows appended) and the appended rows.
+    """
+    rows, summary = csv.read_files(store.spark, paths, schema)
+    staged = materialize(rows)
+    existing = store.read(table) if store.exists(table) else None
+    appended = materialize(csv.insert_ignore(existing, staged, keys, ["__file", "__line"]))
+    report = {
+        "files": {s["file_name"]: s["encoding"] for s in summary},
+        "rows_read": staged.count(),
+        "rows_appended": appended.count(),
+    }
+    log.info("CSV load into %s: %s", table, report)
+    store.append(table, appended)
+    return report, appended
+
+
 # ------------------------------------------------------------------ loan-holiday mart
 
 
@@ -152,6 +190,14 @@ def append_missing_loan_rows(store: TableStore, source: DataFrame, mart: str = "
 # ------------------------------------------------------------------ jobs over a folder of tables
 
 
+def loan_holiday_job(store: TableStore, deal_files: list[str], product_files: list[str]) -> dict:
+    """Load the deal and product files, then choose the strategy and refresh the mart."""
+    deals, _ = load_csv(store, "deal_versions", deal_files, DEAL_SCHEMA, list(DEAL_VERSION_KEY))
+    products, _ = load_csv(store, "product_versions", product_files, PRODUCT_SCHEMA, list(PRODUCT_VERSION_KEY))
+    decision = refresh_loan_mart(store)
+    return {"deals": deals, "products": products, **decision}
+
+
 def _store_over(spark: SparkSession, folder: str, *tables: str) -> TableStore:
     store = TableStore(spark, new_work_folder(spark, "store"))
     for name in tables:
