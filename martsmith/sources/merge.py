@@ -1,0 +1,53 @@
+"""Keyed merges into a partitioned Parquet table, one partition set at a time.
+
+Parquet has no ``MERGE``. A merge here rewrites only the partitions a batch touches:
+their current rows and the batch are combined by a caller-supplied rule, the result
+is checkpointed (so the write never reads the files it replaces) and written back
+with dynamic partition overwrite, which swaps exactly those partitions. The rules
+used by the streaming jobs are deterministic functions of old rows and batch, so
+re-running a batch after a failure gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martsmith.sources.tables import materialize
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def merge_partitions(
+    target: str,
+    updates: DataFrame,
+    partition: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Merge ``updates`` into the table at ``target``, partitioned by ``partition``.
+
+    ``combine(existing, updates)`` receives the current rows of the touched partitions
+    and returns their new contents; it must keep the table's columns.
+    """
+    spark = updates.sparkSession
+    staged_updates = materialize(updates)
+    touched = [r[0] for r in staged_updates.select(partition).distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, target):
+        existing = spark.read.parquet(target).filter(F.col(partition).isin(*touched))
+    else:
+        existing = staged_updates.limit(0)
+    merged = materialize(combine(existing, staged_updates).select(*staged_updates.columns))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(target)
+    )
