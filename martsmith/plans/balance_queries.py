@@ -286,3 +286,14 @@ def currency_dict_coverage_holes(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select(
         "currency_cd", F.col("gap_from").alias("hole_from"), F.col("gap_to").alias("hole_to"), F.col("gap_days").alias("hole_days")
     )
+
+
+def repaired_turnover_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The turnover mart over balances after both repairs: what the balance job leaves behind."""
+    balances, accounts, currencies = _tables(spark, folder, "account_balances", "accounts", "currency_dict")
+    return marts.balance_turnover_mart(ops.repair_balances(balances), accounts, currencies)
+
+
+REPAIRED_TURNOVER_MART_SQL = BALANCE_TURNOVER_MART_SQL.replace(
+    "FROM account_balances ab", f"FROM ({BALANCE_REPAIR_SEQUENCE_SQL}) ab"
+)

@@ -126,3 +126,14 @@ def approx_clients_in_duplicate_groups(spark: SparkSession, folder: str) -> Data
         F.count(F.lit(1)).cast("bigint").alias("approx_clients"),
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("approx_rows"),
     )
+
+
+def client_inverted_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Client versions whose validity range ends before it starts, so they cover no day."""
+    history = _history(spark, folder)
+    return history.filter(F.col("effective_to_date") < F.col("effective_from_date")).select(*CLIENT_HISTORY_COLUMNS)
+
+
+CLIENT_INVERTED_VERSIONS_SQL = """
+SELECT * FROM client_history WHERE effective_to_date < effective_from_date
+"""

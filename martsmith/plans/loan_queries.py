@@ -181,3 +181,30 @@ def approx_distinct_clients_by_product(spark: SparkSession, folder: str) -> Data
         F.count(F.lit(1)).cast("bigint").alias("deal_rows"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("client_rk", 12)), F.lit(0)).cast("bigint").alias("approx_clients"),
     )
+
+
+def holiday_flag_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Holidays whose finished flag is missing or disagrees with the actual end date.
+
+    ``reason`` is ``'flag missing'``, ``'finished without end date'`` or
+    ``'end date but not finished'``.
+    """
+    (holidays,) = _tables(spark, folder, "loan_holidays")
+    flag, ended = F.col("loan_holiday_finish_flg"), F.col("loan_holiday_fact_finish_date").isNotNull()
+    reason = (
+        F.when(flag.isNull(), F.lit("flag missing"))
+        .when(flag & ~ended, F.lit("finished without end date"))
+        .when(~flag & ended, F.lit("end date but not finished"))
+    )
+    return holidays.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+HOLIDAY_FLAG_CONFLICTS_SQL = """
+SELECT *, CASE WHEN loan_holiday_finish_flg IS NULL THEN 'flag missing'
+               WHEN loan_holiday_finish_flg THEN 'finished without end date'
+               ELSE 'end date but not finished' END AS reason
+FROM loan_holidays
+WHERE loan_holiday_finish_flg IS NULL
+   OR (loan_holiday_finish_flg AND loan_holiday_fact_finish_date IS NULL)
+   OR (NOT loan_holiday_finish_flg AND loan_holiday_fact_finish_date IS NOT NULL)
+"""
