@@ -30,22 +30,27 @@ def _attach_fix(balances: DataFrame, target: str, source: str, neighbour_offset:
     least one row of the key. Rows of NULL accounts never pair.
     """
     cols = balances.columns
-    own = balances.select(*cols, F.lit(False).alias(_PROVIDER), null_to_typed(balances, source).alias(_CANDIDATE))
+    own = F.struct(*[F.col(c) for c in cols], F.lit(False).alias(_PROVIDER), null_to_typed(balances, source).alias(_CANDIDATE))
     served_day = F.date_add(F.col("effective_date"), -neighbour_offset)
-    providers = balances.filter(F.col("account_rk").isNotNull() & F.col(source).isNotNull()).select(
-        *[
-            F.col(c) if c == "account_rk"
-            else served_day.alias(c) if c == "effective_date"
-            else null_to_typed(balances, c).alias(c)
-            for c in cols
-        ],
-        F.lit(True).alias(_PROVIDER),
-        F.col(source).alias(_CANDIDATE),
+    provider = F.when(
+        F.col("account_rk").isNotNull() & F.col(source).isNotNull(),
+        F.struct(
+            *[
+                F.col(c).alias(c) if c == "account_rk"
+                else served_day.alias(c) if c == "effective_date"
+                else null_to_typed(balances, c).alias(c)
+                for c in cols
+            ],
+            F.lit(True).alias(_PROVIDER),
+            F.col(source).alias(_CANDIDATE),
+        ),
     )
+    # One pass emits each row in both roles, so the input is read once.
+    roles = balances.select(F.explode(F.array(own, provider)).alias("__r")).filter(F.col("__r").isNotNull()).select("__r.*")
     day = Window.partitionBy(*BALANCE_KEY)
     own_value = F.when(~F.col(_PROVIDER), F.col(target))
     both = (
-        own.unionByName(providers)
+        roles
         .withColumn("__lo", F.min(own_value).over(day))
         .withColumn("__hi", F.max(own_value).over(day))
     )

@@ -56,6 +56,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(to_min.unionByName(self_to_min))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to a centre: no node is both, no leaf has two edges.
+
+    Edges always point from the larger node to the smaller, so each centre is then the
+    smallest node of its component and the labelling is final. One aggregation.
+    """
+    roles = edges.select(F.col("hi").alias("__n"), F.lit(1).alias("__h"), F.lit(0).alias("__l")).unionByName(
+        edges.select(F.col("lo").alias("__n"), F.lit(0).alias("__h"), F.lit(1).alias("__l"))
+    )
+    per_node = roles.groupBy("__n").agg(F.sum("__h").alias("__h"), F.sum("__l").alias("__l"))
+    return per_node.filter((F.col("__h") > 1) | ((F.col("__h") > 0) & (F.col("__l") > 0))).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 64) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -65,10 +78,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """
     current = materialize(_oriented(edges))
     for _ in range(max_rounds):
-        following = materialize(_small_star(_large_star(current)))
-        if following.exceptAll(current).isEmpty() and current.exceptAll(following).isEmpty():
+        if _is_star_forest(current):
             break
-        current = following
+        current = materialize(_small_star(_large_star(current)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = (

@@ -49,28 +49,25 @@ def overlapping_pairs(
     )
     ranges = ranges.withColumn("__pos", F.row_number().over(ordered))
 
-    starts = ranges.select(key, F.col(from_col).alias("__at"), F.lit(0).alias("__kind"), F.lit(None).cast("int").alias("__pos"))
-    ends = ranges.select(key, F.col(to_col).alias("__at"), F.lit(1).alias("__kind"), "__pos")
+    # Each range appears once as a start and once as an end that carries side a.
+    a_cols = [F.col(from_col).alias("from_a"), F.col(to_col).alias("to_a"), *[F.col(c).alias(f"{c}_a") for c in extra]]
+    a_nulls = [F.lit(None).cast(ranges.schema[c].dataType).alias(a) for c, a in
+               [(from_col, "from_a"), (to_col, "to_a"), *[(c, f"{c}_a") for c in extra]]]
+    start = F.struct(F.col(from_col).alias("__at"), F.lit(0).alias("__kind"), F.lit(None).cast("int").alias("__pos"), *a_nulls)
+    end = F.struct(F.col(to_col).alias("__at"), F.lit(1).alias("__kind"), F.col("__pos").cast("int").alias("__pos"), *a_cols)
+    events = ranges.select(key, F.explode(F.array(start, end)).alias("__e")).select(key, "__e.*")
     running = Window.partitionBy(key).orderBy("__at", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = (
-        starts.unionByName(ends)
-        .withColumn("__reach", F.sum(1 - F.col("__kind")).over(running))
-        .filter(F.col("__kind") == 1)
-        .filter(F.col("__reach") > F.col("__pos"))
-        .select(key, "__pos", F.explode(F.sequence(F.col("__pos") + 1, F.col("__reach").cast("int"))).alias("__partner"))
-    )
-
-    side_a = ranges.select(
-        key, "__pos", F.col(from_col).alias("from_a"), F.col(to_col).alias("to_a"), *[F.col(c).alias(f"{c}_a") for c in extra]
+        events.withColumn("__reach", F.sum(1 - F.col("__kind")).over(running))
+        .filter((F.col("__kind") == 1) & (F.col("__reach") > F.col("__pos")))
+        .withColumn("__partner", F.explode(F.sequence(F.col("__pos") + 1, F.col("__reach").cast("int"))))
     )
     side_b = ranges.select(
-        key, F.col("__pos").alias("__partner"), F.col(from_col).alias("from_b"), F.col(to_col).alias("to_b"),
+        key, F.col("__pos").cast("int").alias("__partner"), F.col(from_col).alias("from_b"), F.col(to_col).alias("to_b"),
         *[F.col(c).alias(f"{c}_b") for c in extra],
     )
-    return (
-        reach.join(side_a, [key, "__pos"], "inner")
-        .join(side_b, [key, "__partner"], "inner")
-        .select(key, "from_a", "to_a", *[f"{c}_a" for c in extra], "from_b", "to_b", *[f"{c}_b" for c in extra])
+    return reach.join(side_b, [key, "__partner"], "inner").select(
+        key, "from_a", "to_a", *[f"{c}_a" for c in extra], "from_b", "to_b", *[f"{c}_b" for c in extra]
     )
 
 

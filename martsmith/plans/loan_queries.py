@@ -163,9 +163,7 @@ def deal_link_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Deals grouped transitively by shared agreements or accounts."""
     (deals,) = _tables(spark, folder, "deal_versions")
     keyed = deals.filter(F.col("deal_rk").isNotNull())
-    by_agreement = keyed.select("deal_rk", F.concat(F.lit("agreement:"), F.col("agreement_rk").cast("string")).alias("link"))
-    by_account = keyed.select("deal_rk", F.concat(F.lit("account:"), F.col("account_rk").cast("string")).alias("link"))
-    edges = graph.star_edges(by_agreement.unionByName(by_account), "deal_rk", "link")
+    edges = graph.star_edges(keyed, "deal_rk", "agreement_rk").unionByName(graph.star_edges(keyed, "deal_rk", "account_rk"))
     return graph.clusters(keyed.select("deal_rk"), edges, "deal_rk")
 
 
