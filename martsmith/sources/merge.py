@@ -46,7 +46,8 @@ def merge_partitions(
         existing = staged_updates.limit(0)
     merged = materialize(combine(existing, staged_updates).select(*staged_updates.columns))
     (
-        merged.write.mode("overwrite")
+        merged.repartition(partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(target)
