@@ -7,4 +7,7 @@
 - ``compare``     multiset comparison of a stored table with a fresh build
 - ``graph``       link clusters (connected components)
 - ``estimates``   sampled and sketched estimates
+- ``relational``  required columns, renames, NULL and mismatch filters, delete-by-key,
+  update-from, neighbour-day and effective-date joins
+- ``models``      unusual balance movements and holiday completion (Spark ML)
 """

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martsmith.operators import relational
 from martsmith.operators.common import null_to_typed
 from martsmith.schemas import BALANCE_KEY
 
@@ -210,3 +211,25 @@ def ambiguous_repairs(balances: DataFrame) -> DataFrame:
         )
         .filter(F.col("candidates") > 1)
     )
+
+
+def repair_opening_balance_by_join(balances: DataFrame) -> DataFrame:
+    """The opening repair written as neighbour join, mismatch filter and update.
+
+    Same result as :func:`repair_opening_balance`, also on repeated day keys; it costs
+    more shuffles and is kept as the direct statement of the rule.
+    """
+    paired = relational.previous_day_join(balances, ["account_rk"], "effective_date", ["account_out_sum"])
+    corrections = relational.filter_mismatch(paired, "account_in_sum", "nb_account_out_sum").select(
+        "account_rk", "effective_date", F.col("nb_account_out_sum").alias("fix")
+    )
+    return relational.update_from(balances, corrections, BALANCE_KEY, {"account_in_sum": "fix"})
+
+
+def repair_closing_balance_by_join(balances: DataFrame) -> DataFrame:
+    """The closing repair written as neighbour join, mismatch filter and update."""
+    paired = relational.next_day_join(balances, ["account_rk"], "effective_date", ["account_in_sum"])
+    corrections = relational.filter_mismatch(paired, "account_out_sum", "nb_account_in_sum").select(
+        "account_rk", "effective_date", F.col("nb_account_in_sum").alias("fix")
+    )
+    return relational.update_from(balances, corrections, BALANCE_KEY, {"account_out_sum": "fix"})

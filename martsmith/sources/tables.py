@@ -19,6 +19,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    partitions: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a database table over JDBC, split into parallel range reads.
+
+    With ``partition_column`` (a numeric key such as ``*_rk``) and its bounds, Spark
+    issues ``partitions`` range queries in parallel instead of one full scan.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(partitions))
+        )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Read several warehouse tables from one folder, keyed by name."""
     return {name: read_table(spark, folder, name) for name in names}
