@@ -197,7 +197,7 @@ GROUP BY department_rk, currency_name, effective_date
 """
 
 
-# ------------------------------------------------------------------ reference-data checks
+# ------------------------------------------------------------------ dictionary and account checks
 
 
 def balances_without_account(spark: SparkSession, folder: str) -> DataFrame:
