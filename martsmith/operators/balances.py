@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators import relational
 from martsmith.operators.common import null_to_typed
+from martsmith.operators.sequence import sequence_number
 from martsmith.schemas import BALANCE_KEY
 
 _PROVIDER = "__provider"
@@ -145,10 +146,18 @@ def balance_breaks(balances: DataFrame) -> DataFrame:
 
 
 def calendar_gaps(balances: DataFrame) -> DataFrame:
-    """Maximal runs of days with no row, between an account's first and last day."""
-    days = balances.filter(F.col("account_rk").isNotNull()).select("account_rk", "effective_date")
-    by_account = Window.partitionBy("account_rk").orderBy("effective_date")
-    with_prev = days.withColumn("__prev", F.lag("effective_date").over(by_account))
+    """Maximal runs of days with no row, between an account's first and last day.
+
+    The loaded days of each account are numbered in date order (balanced even for an
+    account with a very long history) and each day meets its predecessor through an
+    equi-join on ``(account_rk, number - 1)``; a distance above one day is a gap.
+    """
+    days = balances.filter(F.col("account_rk").isNotNull()).select("account_rk", "effective_date").distinct()
+    numbered = sequence_number(days, ["account_rk"], [F.col("effective_date").asc()], "__n")
+    previous = numbered.select(
+        "account_rk", (F.col("__n") + 1).alias("__n"), F.col("effective_date").alias("__prev")
+    )
+    with_prev = numbered.join(previous, ["account_rk", "__n"], "inner")
     return with_prev.filter(F.datediff("effective_date", "__prev") > 1).select(
         "account_rk",
         F.date_add("__prev", 1).alias("gap_from"),

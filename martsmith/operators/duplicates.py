@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.sequence import sequence_number
+
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str], count_name: str = "duplicate_count") -> DataFrame:
     """Every key held by more than one row, with its row count (map-side combined)."""
@@ -29,13 +31,11 @@ def rank_versions(df: DataFrame, keys: Sequence[str], order_by: str, tie_break:
     """Number the rows of each key by descending ``order_by``, NULL first.
 
     ``row_num`` is 1 for the row to keep; ``is_surplus`` marks the others. Ties are
-    broken by ``tie_break`` so that the numbering is reproducible.
+    broken by ``tie_break`` so that the numbering is reproducible. Numbering uses
+    :func:`sequence_number`, so one key holding most rows is still split over tasks.
     """
     order = [F.col(order_by).desc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("row_num", F.row_number().over(window).cast("bigint")).withColumn(
-        "is_surplus", F.col("row_num") > 1
-    )
+    return sequence_number(df, keys, order).withColumn("is_surplus", F.col("row_num") > 1)
 
 
 def affected_entities(df: DataFrame, entity_key: str, version_keys: Sequence[str]) -> DataFrame:
