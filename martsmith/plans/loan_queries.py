@@ -119,6 +119,21 @@ def product_duplicate_versions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+PRODUCT_DUPLICATE_VERSIONS_SQL = """
+WITH k AS (SELECT * FROM product_versions WHERE product_rk IS NOT NULL),
+per_key AS (SELECT product_rk, effective_from_date, COUNT(*) AS n FROM k GROUP BY product_rk, effective_from_date),
+agg AS (SELECT product_rk, SUM(n) AS version_rows, COUNT(*) FILTER (WHERE n > 1) AS repeated_keys
+        FROM per_key GROUP BY product_rk),
+r AS (SELECT product_rk, effective_from_date AS f, effective_to_date AS t, ROW_NUMBER() OVER () AS id FROM k
+      WHERE effective_from_date IS NOT NULL AND effective_to_date IS NOT NULL AND effective_from_date <= effective_to_date),
+ov AS (SELECT DISTINCT a.product_rk AS p FROM r a JOIN r b
+       ON a.product_rk = b.product_rk AND a.id < b.id AND a.f <= b.t AND b.f <= a.t)
+SELECT agg.product_rk, agg.version_rows, agg.repeated_keys, ov.p IS NOT NULL AS overlapping
+FROM agg LEFT JOIN ov ON ov.p = agg.product_rk
+WHERE agg.repeated_keys > 0 OR ov.p IS NOT NULL
+"""
+
+
 def deals_without_product(spark: SparkSession, folder: str) -> DataFrame:
     """Deal product keys that match no product, with their deal rows and deals."""
     deals, products = _tables(spark, folder, "deal_versions", "product_versions")

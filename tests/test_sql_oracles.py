@@ -41,6 +41,7 @@ CASES = {
     "loan_mart_fanout_by_deal": (lq.loan_mart_fanout_by_deal, lq.LOAN_MART_FANOUT_BY_DEAL_SQL),
     "deal_version_overlaps": (lq.deal_version_overlaps, lq.DEAL_VERSION_OVERLAPS_SQL),
     "deal_duplicate_versions": (lq.deal_duplicate_versions, lq.DEAL_DUPLICATE_VERSIONS_SQL),
+    "product_duplicate_versions": (lq.product_duplicate_versions, lq.PRODUCT_DUPLICATE_VERSIONS_SQL),
     "deals_without_product": (lq.deals_without_product, lq.DEALS_WITHOUT_PRODUCT_SQL),
     "holidays_without_deal": (lq.holidays_without_deal, lq.HOLIDAYS_WITHOUT_DEAL_SQL),
     "deal_portfolio_by_product": (lq.deal_portfolio_by_product, lq.DEAL_PORTFOLIO_BY_PRODUCT_SQL),
