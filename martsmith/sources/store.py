@@ -34,8 +34,15 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").filter("col_name = 'Location'").collect()
         return rows[0]["data_type"]
 
+    def _qualified(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.makeQualified(hadoop_path).toString().rstrip("/")
+
     def _owned(self, table: str) -> bool:
-        return self.location(table).replace("file:", "").startswith(self.root.replace("file:", ""))
+        """True when the table's current data lives below this store's root."""
+        return self._qualified(self.location(table)).startswith(self._qualified(self.root) + "/")
 
     def register(self, table: str, path: str) -> None:
         """Expose existing Parquet data as a store table. The path is only ever read."""
