@@ -1,8 +1,8 @@
-"""Learned checks: unusual balance movements and which open holidays will end.
+"""Learned checks: unusual balance movements, holidays likely to end, matching clients.
 
-Both models are fitted by Spark: the balance profile by aggregation (approximate
-medians combine map-side, so one very active account costs no more than others),
-the holiday model with Spark ML's logistic regression over a feature pipeline.
+All are fitted by Spark: the balance profile by aggregation (approximate medians
+combine map-side, so one very active account costs no more than others), the holiday
+and client-matching models with Spark ML's logistic regression.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators import balances as balance_ops
 from martsmith.operators.estimates import deal_sample
+from martsmith.operators.graph import star_edges
 
 log = logging.getLogger("martsmith.models")
 
@@ -147,3 +148,111 @@ def holiday_finish_model(holidays: DataFrame, deals: DataFrame, holdout: float =
         ),
         metrics,
     )
+
+
+# ------------------------------------------------------------------ client matching
+
+# Latin letters that look like Cyrillic ones (lower case), and the Cyrillic letters
+# they stand for, in the same order.
+LOOKALIKE_LATIN = "aceopxykmthb"
+LOOKALIKE_CYRILLIC = "асеорхукмтнв"
+# Placeholder used for unknown birth dates.
+PLACEHOLDER_BIRTH_DATE = "1900-01-01"
+
+_MATCH_FEATURES = ["name_similarity", "same_birth_date", "birth_dates_known", "same_region", "same_type"]
+
+
+def normalized_name(column: Column) -> Column:
+    """Lower case, Latin look-alikes as Cyrillic, no quotes or punctuation, single spaces."""
+    text = F.translate(F.lower(column), LOOKALIKE_LATIN, LOOKALIKE_CYRILLIC)
+    text = F.regexp_replace(text, r"[«»\"'.,()]", " ")
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def client_profiles(history: DataFrame) -> DataFrame:
+    """One row per client key from its latest version, with normalised attributes."""
+    latest = history.filter(F.col("client_rk").isNotNull()).groupBy("client_rk").agg(
+        F.max_by(
+            F.struct("client_name", "client_type_cd", "inn", "birth_date", "region_cd"),
+            F.struct("effective_from_date", "processed_dttm"),
+        ).alias("__v")
+    )
+    tax = F.regexp_replace(F.col("__v.inn"), r"\s", "")
+    birth = F.col("__v.birth_date")
+    return latest.select(
+        "client_rk",
+        normalized_name(F.col("__v.client_name")).alias("name"),
+        F.upper(F.trim(F.col("__v.client_type_cd"))).alias("type"),
+        F.when(tax != "", tax).alias("tax_number"),
+        F.when(birth != F.to_date(F.lit(PLACEHOLDER_BIRTH_DATE)), birth).alias("birth_date"),
+        F.trim(F.col("__v.region_cd")).alias("region"),
+    )
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Client pairs sharing a blocking key: the same name, tax number, or birth date and surname.
+
+    Within each block every client is paired with the block's smallest key only (a
+    star), so a very common name adds as many pairs as it has clients, not their square.
+    """
+    first_word = F.split(F.col("name"), " ").getItem(0)
+    blocks = (
+        profiles.select("client_rk", F.concat(F.lit("n:"), F.col("name")).alias("block"))
+        .unionByName(profiles.select("client_rk", F.concat(F.lit("t:"), F.col("tax_number")).alias("block")))
+        .unionByName(
+            profiles.select("client_rk", F.concat(F.lit("b:"), F.col("birth_date").cast("string"), F.lit(" "), first_word).alias("block"))
+        )
+        .filter(F.col("block").isNotNull())
+    )
+    edges = star_edges(blocks, "client_rk", "block")
+    return edges.select(F.least("src", "dst").alias("client_rk_a"), F.greatest("src", "dst").alias("client_rk_b")).distinct()
+
+
+def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    a = profiles.select(*[F.col(c).alias(f"{c}_a") for c in profiles.columns])
+    b = profiles.select(*[F.col(c).alias(f"{c}_b") for c in profiles.columns])
+    joined = pairs.join(a, "client_rk_a").join(b, "client_rk_b")
+    longest = F.greatest(F.length("name_a"), F.length("name_b"), F.lit(1))
+
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("double")
+
+    return joined.select(
+        "client_rk_a", "client_rk_b",
+        (F.lit(1.0) - F.levenshtein(F.coalesce("name_a", F.lit("")), F.coalesce("name_b", F.lit(""))) / longest).alias("name_similarity"),
+        flag(F.col("birth_date_a") == F.col("birth_date_b")).alias("same_birth_date"),
+        flag(F.col("birth_date_a").isNotNull() & F.col("birth_date_b").isNotNull()).alias("birth_dates_known"),
+        flag(F.col("region_a") == F.col("region_b")).alias("same_region"),
+        flag(F.col("type_a") == F.col("type_b")).alias("same_type"),
+        (F.col("tax_number_a") == F.col("tax_number_b")).alias("same_tax_number"),
+    )
+
+
+def client_match_model(history: DataFrame, holdout: float = 0.2) -> tuple[DataFrame, dict]:
+    """Score candidate client pairs by how likely they denote the same person or company.
+
+    Pairs whose two tax numbers are both known are labelled (equal numbers: same
+    taxpayer) and train a logistic regression on name similarity, birth date, region
+    and type; a hash of the pair holds out ``holdout`` of them for the area under the
+    ROC curve. Every candidate pair is scored, including those without tax numbers.
+    """
+    profiles = client_profiles(history)
+    features = pair_features(candidate_pairs(profiles), profiles)
+    labelled = features.filter(F.col("same_tax_number").isNotNull()).withColumn("label", F.col("same_tax_number").cast("double"))
+    held = deal_sample(F.xxhash64("client_rk_a", "client_rk_b"), holdout, seed=31)
+    assembler = VectorAssembler(inputCols=_MATCH_FEATURES, outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    fitted = Pipeline(stages=[assembler, model]).fit(labelled.filter(~held))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+        fitted.transform(labelled.filter(held))
+    )
+    metrics = {"heldout_auc": auc}
+    log.info("client match model: %s", metrics)
+    scored = fitted.transform(features).withColumn("match_probability", vector_to_array("probability")[1])
+    return (
+        scored.select(
+            "client_rk_a", "client_rk_b", "name_similarity", "same_birth_date", "same_tax_number", "match_probability",
+            (F.col("match_probability") >= 0.5).alias("is_match"),
+        ),
+        metrics,
+    )

@@ -1,4 +1,4 @@
-"""Ready-made model queries: unusual balance movements and holidays likely to end."""
+"""Ready-made model queries: unusual balance movements, holidays likely to end, matching clients."""
 
 from __future__ import annotations
 
@@ -19,3 +19,10 @@ def loan_holiday_finish_model(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder, "loan_holidays", "deal_versions")
     predictions, _ = models.holiday_finish_model(t["loan_holidays"], t["deal_versions"])
     return predictions
+
+
+def client_match_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate client pairs with the fitted probability that they are the same client."""
+    history = read_tables(spark, folder, "client_history")["client_history"]
+    pairs, _ = models.client_match_model(history)
+    return pairs

@@ -56,3 +56,34 @@ def test_holiday_model_learns_a_clear_signal(spark):
     rows = predictions.collect()
     assert all(0.0 <= r["finish_probability"] <= 1.0 for r in rows)
     assert all(r["will_finish"] == (r["loan_holiday_type_cd"] == "LH_BANK") for r in rows)
+
+
+def test_client_match_model_separates_duplicates_from_namesakes(spark):
+    rng = random.Random(5)
+    surnames = ["Иванов", "Петров", "Сидоров", "Кузнецов", "Смирнов", "Попов", "Волков", "Зайцев"]
+    given = ["Иван", "Пётр", "Олег", "Сергей", "Андрей", "Николай"]
+    rows, key = [], 1
+    # Made-up clients: re-keyed duplicates (same tax number, names with a Latin look-alike
+    # letter or doubled space) and namesakes (same name, other tax number and birth date).
+    for i in range(150):
+        name = f"{rng.choice(surnames)} {rng.choice(given)} {rng.choice(given)}ович"
+        birth = D(1950, 1, 1) + dt.timedelta(days=rng.randint(0, 15000))
+        tax = f"{rng.randint(10**11, 10**12 - 1)}"
+        rows.append((key, name, tax, birth))
+        key += 1
+        if i % 2 == 0:
+            variant = name.replace("о", "o", 1) if "о" in name else name.replace(" ", "  ", 1)
+            rows.append((key, variant, tax, birth))
+        else:
+            rows.append((key, name, f"{rng.randint(10**11, 10**12 - 1)}", birth + dt.timedelta(days=rng.randint(400, 9000))))
+        key += 1
+    history = spark.createDataFrame(
+        [(k, D(2020, 1, 1), D(2999, 12, 31), n, "F", t, b, "77", dt.datetime(2020, 1, 1)) for k, n, t, b in rows],
+        "client_rk bigint, effective_from_date date, effective_to_date date, client_name string, client_type_cd string, "
+        "inn string, birth_date date, region_cd string, processed_dttm timestamp_ntz",
+    )
+    pairs, metrics = models.client_match_model(history)
+    assert metrics["heldout_auc"] > 0.9
+    found = {(r["client_rk_a"], r["client_rk_b"]): r["is_match"] for r in pairs.collect()}
+    duplicates = [(k, k + 1) for k in range(1, key, 4)]
+    assert all(found.get(p) for p in duplicates)
