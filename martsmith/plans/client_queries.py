@@ -137,3 +137,12 @@ def client_inverted_versions(spark: SparkSession, folder: str) -> DataFrame:
 CLIENT_INVERTED_VERSIONS_SQL = """
 SELECT * FROM client_history WHERE effective_to_date < effective_from_date
 """
+
+
+# The purging de-duplication's result: with no duplicate group it is the whole table.
+CLIENT_DEDUP_PURGE_JOB_SQL = """
+SELECT * FROM client_history
+WHERE client_rk IS NULL
+   OR client_rk NOT IN (SELECT client_rk FROM client_history WHERE client_rk IS NOT NULL
+                        GROUP BY client_rk, effective_from_date HAVING COUNT(*) > 1)
+"""
