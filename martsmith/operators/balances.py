@@ -67,7 +67,10 @@ def _attach_fix(balances: DataFrame, target: str, source: str, neighbour_offset:
 
 def _repair(balances: DataFrame, target: str, source: str, neighbour_offset: int, changed_flag: str | None) -> DataFrame:
     fix = f"__fix_{target}"
-    fixed = _attach_fix(balances, target, source, neighbour_offset, fix)
+    # Rows without an account never change, so they bypass the shuffle.
+    keyed = balances.filter(F.col("account_rk").isNotNull())
+    keyless = balances.filter(F.col("account_rk").isNull()).withColumn(fix, null_to_typed(balances, source))
+    fixed = _attach_fix(keyed, target, source, neighbour_offset, fix).unionByName(keyless)
     if changed_flag:
         fixed = fixed.withColumn(changed_flag, F.col(fix).isNotNull() & ~F.col(target).eqNullSafe(F.col(fix)))
     fixed = fixed.withColumn(target, F.coalesce(F.col(fix), F.col(target)))
