@@ -65,17 +65,36 @@ def _attach_fix(balances: DataFrame, target: str, source: str, neighbour_offset:
     return both.filter(~F.col(_PROVIDER)).drop(_PROVIDER, _CANDIDATE, "__lo", "__hi")
 
 
-def _repair(balances: DataFrame, target: str, source: str, neighbour_offset: int, changed_flag: str | None) -> DataFrame:
+def _repair_keyed(keyed: DataFrame, target: str, source: str, neighbour_offset: int, changed_flag: str | None) -> DataFrame:
+    """One repair over rows that all have an account."""
     fix = f"__fix_{target}"
-    # Rows without an account never change, so they bypass the shuffle.
-    keyed = balances.filter(F.col("account_rk").isNotNull())
-    keyless = balances.filter(F.col("account_rk").isNull()).withColumn(fix, null_to_typed(balances, source))
-    fixed = _attach_fix(keyed, target, source, neighbour_offset, fix).unionByName(keyless)
+    fixed = _attach_fix(keyed, target, source, neighbour_offset, fix)
     if changed_flag:
         fixed = fixed.withColumn(changed_flag, F.col(fix).isNotNull() & ~F.col(target).eqNullSafe(F.col(fix)))
     fixed = fixed.withColumn(target, F.coalesce(F.col(fix), F.col(target)))
-    extra = [changed_flag] if changed_flag else []
-    return fixed.select(*balances.columns, *extra)
+    return fixed.select(*keyed.columns, *([changed_flag] if changed_flag else []))
+
+
+_STEPS = {
+    "opening": ("account_in_sum", "account_out_sum", -1),
+    "closing": ("account_out_sum", "account_in_sum", 1),
+}
+
+
+def repair_steps(balances: DataFrame, steps: list[tuple[str, str | None]]) -> DataFrame:
+    """Apply repairs in order; each step is ``(name, changed_flag or None)``.
+
+    Rows without an account never change, so they are set aside once and bypass every
+    shuffle; their change flags are false.
+    """
+    keyed = balances.filter(F.col("account_rk").isNotNull())
+    keyless = balances.filter(F.col("account_rk").isNull())
+    for name, flag in steps:
+        target, source, offset = _STEPS[name]
+        keyed = _repair_keyed(keyed, target, source, offset, flag)
+        if flag:
+            keyless = keyless.withColumn(flag, F.lit(False))
+    return keyed.unionByName(keyless)
 
 
 def repair_opening_balance(balances: DataFrame, changed_flag: str | None = None) -> DataFrame:
@@ -88,17 +107,17 @@ def repair_opening_balance(balances: DataFrame, changed_flag: str | None = None)
     columns pass through. ``changed_flag`` names an optional boolean column marking
     rows whose opening changed.
     """
-    return _repair(balances, "account_in_sum", "account_out_sum", -1, changed_flag)
+    return repair_steps(balances, [("opening", changed_flag)])
 
 
 def repair_closing_balance(balances: DataFrame, changed_flag: str | None = None) -> DataFrame:
     """Set ``account_out_sum`` to the next calendar day's opening where they differ."""
-    return _repair(balances, "account_out_sum", "account_in_sum", 1, changed_flag)
+    return repair_steps(balances, [("closing", changed_flag)])
 
 
 def repair_balances(balances: DataFrame, opening_flag: str | None = None, closing_flag: str | None = None) -> DataFrame:
     """Opening repair, then the closing repair on its result (openings win)."""
-    return repair_closing_balance(repair_opening_balance(balances, opening_flag), closing_flag)
+    return repair_steps(balances, [("opening", opening_flag), ("closing", closing_flag)])
 
 
 def repair_change_log(balances: DataFrame) -> DataFrame:

@@ -71,17 +71,11 @@ def repair_balances_in_place(store: TableStore, steps: tuple[str, ...] = ("openi
     the new table version are both read from that checkpoint.
     """
     balances = store.read(table)
-    repaired = balances
-    flags = []
-    for step in steps:
-        flag = f"__{step}_changed"
-        if step == "opening":
-            repaired = balance_ops.repair_opening_balance(repaired, flag)
-        elif step == "closing":
-            repaired = balance_ops.repair_closing_balance(repaired, flag)
-        else:
-            raise ValueError(f"unknown repair step {step!r}")
-        flags.append((step, flag))
+    unknown = [step for step in steps if step not in ("opening", "closing")]
+    if unknown:
+        raise ValueError(f"unknown repair steps {unknown!r}")
+    flags = [(step, f"__{step}_changed") for step in steps]
+    repaired = balance_ops.repair_steps(balances, flags)
     staged = materialize(repaired)
     counts = staged.agg(*[F.count(F.when(F.col(flag), 1)).alias(step) for step, flag in flags]).first()
     report = {f"{step}_changed": counts[step] for step, _ in flags}
