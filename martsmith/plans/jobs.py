@@ -143,6 +143,16 @@ def load_csv(
     return report, appended
 
 
+def load_deals(store: TableStore, paths: list[str], table: str = "deal_versions") -> tuple[dict, DataFrame]:
+    """Load deal files (13 columns by name), skipping rows whose deal version key is stored."""
+    return load_csv(store, table, paths, DEAL_SCHEMA, list(DEAL_VERSION_KEY))
+
+
+def load_products(store: TableStore, paths: list[str], table: str = "product_versions") -> tuple[dict, DataFrame]:
+    """Load product files (4 columns by name), skipping rows whose product version key is stored."""
+    return load_csv(store, table, paths, PRODUCT_SCHEMA, list(PRODUCT_VERSION_KEY))
+
+
 # ------------------------------------------------------------------ loan-holiday mart
 
 
@@ -186,8 +196,8 @@ def append_missing_loan_rows(store: TableStore, source: DataFrame, mart: str = "
 
 def loan_holiday_job(store: TableStore, deal_files: list[str], product_files: list[str]) -> dict:
     """Load the deal and product files, then choose the strategy and refresh the mart."""
-    deals, _ = load_csv(store, "deal_versions", deal_files, DEAL_SCHEMA, list(DEAL_VERSION_KEY))
-    products, _ = load_csv(store, "product_versions", product_files, PRODUCT_SCHEMA, list(PRODUCT_VERSION_KEY))
+    deals, _ = load_deals(store, deal_files)
+    products, _ = load_products(store, product_files)
     decision = refresh_loan_mart(store)
     return {"deals": deals, "products": products, **decision}
 
