@@ -103,6 +103,21 @@ def accounts_with_unknown_currency(accounts: DataFrame, currencies: DataFrame) -
     return accounts.join(codes, "currency_cd", "left_anti").select("account_rk", "currency_cd", "department_rk")
 
 
+def closing_quantiles(balances: DataFrame, accounts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Rows and approximate 50th, 90th and 99th closing-balance percentiles per department and month."""
+    closing = balances.filter(F.col("account_out_sum").isNotNull()).join(
+        accounts.select("account_rk", "department_rk"), "account_rk", "inner"
+    )
+    quantiles = F.percentile_approx("account_out_sum", [0.5, 0.9, 0.99], accuracy)
+    summary = closing.groupBy("department_rk", F.trunc("effective_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("row_count"), quantiles.alias("__q")
+    )
+    return summary.select(
+        "department_rk", "month_start", "row_count",
+        *[F.col("__q")[i].cast("decimal(18,2)").alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
+    )
+
+
 def department_daily_totals(mart: DataFrame) -> DataFrame:
     """Totals of the turnover mart per department, currency name and day."""
     return mart.groupBy("department_rk", "currency_name", "effective_date").agg(

@@ -297,3 +297,14 @@ def repaired_turnover_mart(spark: SparkSession, folder: str) -> DataFrame:
 REPAIRED_TURNOVER_MART_SQL = BALANCE_TURNOVER_MART_SQL.replace(
     "FROM account_balances ab", f"FROM ({BALANCE_REPAIR_SEQUENCE_SQL}) ab"
 )
+
+
+def approx_balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate closing-balance percentiles per department and month.
+
+    One aggregation per (department, month) with mergeable quantile sketches
+    (``percentile_approx``, relative rank error 1/10,000), so no balance is sorted
+    globally and a large department combines map-side like any other.
+    """
+    balances, accounts = _tables(spark, folder, "account_balances", "accounts")
+    return marts.closing_quantiles(balances, accounts)
