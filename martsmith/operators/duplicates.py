@@ -38,18 +38,26 @@ def rank_versions(df: DataFrame, keys: Sequence[str], order_by: str, tie_break:
     return sequence_number(df, keys, order).withColumn("is_surplus", F.col("row_num") > 1)
 
 
-def affected_entities(df: DataFrame, entity_key: str, version_keys: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL entity keys that own at least one duplicate group."""
-    return duplicate_groups(df, version_keys).select(entity_key).filter(F.col(entity_key).isNotNull()).distinct()
+def affected_entities(
+    df: DataFrame, entity_key: str, version_keys: Sequence[str], groups: DataFrame | None = None
+) -> DataFrame:
+    """Distinct non-NULL entity keys that own at least one duplicate group.
+
+    ``groups`` may pass duplicate groups already computed from ``df``.
+    """
+    found = groups if groups is not None else duplicate_groups(df, version_keys)
+    return found.select(entity_key).filter(F.col(entity_key).isNotNull()).distinct()
 
 
-def purge_duplicated_entities(df: DataFrame, entity_key: str, version_keys: Sequence[str]) -> DataFrame:
+def purge_duplicated_entities(
+    df: DataFrame, entity_key: str, version_keys: Sequence[str], groups: DataFrame | None = None
+) -> DataFrame:
     """Drop every row of every entity that has a duplicate group.
 
     This removes the entity's clean versions and the top version of each group too.
     Rows with a NULL entity key always survive (``NULL IN (...)`` is never true).
     """
-    return df.join(affected_entities(df, entity_key, version_keys), entity_key, "left_anti")
+    return df.join(affected_entities(df, entity_key, version_keys, groups), entity_key, "left_anti")
 
 
 def purged_rows(df: DataFrame, entity_key: str, version_keys: Sequence[str]) -> DataFrame:

@@ -47,13 +47,15 @@ def deduplicate_clients(store: TableStore, mode: str, table: str = "client_histo
     if mode not in ("purge", "keep_latest"):
         raise ValueError(f"unknown de-duplication mode {mode!r}")
     history = store.read(table)
-    groups = duplicates.duplicate_group_count(history, CLIENT_VERSION_KEY).first()["duplicate_groups"]
+    # One aggregation of the history serves both the count and the purge.
+    found = materialize(duplicates.duplicate_groups(history, CLIENT_VERSION_KEY))
+    groups = found.count()
     report = {"duplicate_groups": groups, "written": False}
     log.info("client history: %d duplicate version groups", groups)
     if groups == 0:
         return report
     if mode == "purge":
-        kept = duplicates.purge_duplicated_entities(history, "client_rk", CLIENT_VERSION_KEY)
+        kept = duplicates.purge_duplicated_entities(history, "client_rk", CLIENT_VERSION_KEY, found)
     else:
         kept = duplicates.dedup_keep_latest(history, CLIENT_VERSION_KEY, "effective_to_date")
     store.replace(table, kept.select(*history.columns))
