@@ -171,12 +171,15 @@ def refresh_loan_mart(
     ``'partial'`` and ``'full'`` both rebuild the whole mart; with nothing missing the
     mart is left as it is even if some of its values are stale.
     """
-    source = marts.loan_holiday_mart(store.read(deals), store.read(holidays), store.read(products))
+    # The fresh build is written once as a candidate version; the decision reads it,
+    # and the mart switches to it only when something is missing.
+    candidate = store.stage(mart, marts.loan_holiday_mart(store.read(deals), store.read(holidays), store.read(products)))
+    source = store.spark.read.parquet(candidate)
     current = store.read(mart) if store.exists(mart) else source.limit(0)
     decision = marts.load_strategy(source, current, threshold=threshold).first().asDict()
     log.info("loan mart: %s", decision)
     if decision["strategy"] is not None:
-        store.replace(mart, source)
+        store.switch(mart, candidate)
     return decision
 
 

@@ -53,19 +53,28 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def replace(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as the new contents of ``table`` and switch the table to it.
-
-        The data is written completely before the catalog changes, so ``df`` may read
-        the table it replaces.
-        """
+    def stage(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as a candidate version of ``table`` without switching to it."""
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def switch(self, table: str, path: str) -> None:
+        """Make a staged version the contents of ``table``."""
         if self.exists(table) and self.read(table).schema == self.spark.read.parquet(path).schema:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
             self.register(table, path)
+
+    def replace(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as the new contents of ``table`` and switch the table to it.
+
+        The data is written completely before the catalog changes, so ``df`` may read
+        the table it replaces.
+        """
+        path = self.stage(table, df)
+        self.switch(table, path)
         return path
 
     def append(self, table: str, df: DataFrame) -> None:
