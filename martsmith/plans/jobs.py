@@ -175,7 +175,9 @@ def refresh_loan_mart(
     # and the mart switches to it only when something is missing.
     candidate = store.stage(mart, marts.loan_holiday_mart(store.read(deals), store.read(holidays), store.read(products)))
     source = store.spark.read.parquet(candidate)
-    current = store.read(mart) if store.exists(mart) else source.limit(0)
+    if not store.exists(mart):
+        store.replace(mart, source.limit(0))
+    current = store.read(mart)
     decision = marts.load_strategy(source, current, threshold=threshold).first().asDict()
     log.info("loan mart: %s", decision)
     if decision["strategy"] is not None:
@@ -259,5 +261,7 @@ def stored_turnover_mart(spark: SparkSession, folder: str) -> DataFrame:
 def stored_loan_holiday_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the loan-holiday mart over the stored tables; returns the stored mart."""
     store = _store_over(spark, folder, "deal_versions", "loan_holidays", "product_versions")
-    refresh_loan_mart(store)
+    store.replace("loan_holiday_info", marts.loan_holiday_mart(
+        store.read("deal_versions"), store.read("loan_holidays"), store.read("product_versions")
+    ))
     return store.read("loan_holiday_info")

@@ -70,3 +70,16 @@ def test_sampled_estimate_stays_within_tolerance(loan_inputs):
     assert est["total_rows"] == exact["total_rows"]
     assert abs(est["est_missing_count"] - exact["missing_count"]) <= max(100, 0.02 * exact["missing_count"])
     assert est["strategy"] == exact["strategy"]
+
+
+def test_refresh_with_nothing_to_load_leaves_an_empty_mart(spark, scratch):
+    from martsmith.plans import jobs
+    from martsmith.schemas import DEAL_SCHEMA, HOLIDAY_COLUMNS
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.replace("deal_versions", spark.createDataFrame([], DEAL_SCHEMA))
+    store.replace("product_versions", spark.createDataFrame([], "product_rk bigint, product_name string, effective_from_date date, effective_to_date date"))
+    holiday_types = ", ".join(f"{c} {'boolean' if c.endswith('flg') else 'string' if c.endswith('cd') else 'date'}" for c in HOLIDAY_COLUMNS)
+    store.replace("loan_holidays", spark.createDataFrame([], f"deal_rk bigint, {holiday_types}"))
+    decision = jobs.refresh_loan_mart(store)
+    assert decision["strategy"] is None and store.read("loan_holiday_info").count() == 0
