@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators import duplicates, graph, intervals, marts
+from martsmith.plans.balance_queries import uncovered_runs_sql
 from martsmith.schemas import DEAL_COLUMNS, DEAL_VERSION_KEY, PRODUCT_VERSION_KEY
 from martsmith.sources.tables import read_tables
 
@@ -221,3 +222,12 @@ WHERE loan_holiday_finish_flg IS NULL
    OR (loan_holiday_finish_flg AND loan_holiday_fact_finish_date IS NULL)
    OR (NOT loan_holiday_finish_flg AND loan_holiday_fact_finish_date IS NOT NULL)
 """
+
+
+def deal_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days inside a deal's life that no deal version covers, as maximal runs."""
+    (deals,) = _tables(spark, folder, "deal_versions")
+    return intervals.uncovered_runs(deals, "deal_rk")
+
+
+DEAL_VERSION_GAPS_SQL = uncovered_runs_sql("deal_versions", "deal_rk")

@@ -40,6 +40,7 @@ CASES = {
     "loan_holiday_mart_point_in_time": (lq.loan_holiday_mart_point_in_time, lq.LOAN_HOLIDAY_MART_POINT_IN_TIME_SQL),
     "loan_mart_fanout_by_deal": (lq.loan_mart_fanout_by_deal, lq.LOAN_MART_FANOUT_BY_DEAL_SQL),
     "deal_version_overlaps": (lq.deal_version_overlaps, lq.DEAL_VERSION_OVERLAPS_SQL),
+    "deal_version_gaps": (lq.deal_version_gaps, lq.DEAL_VERSION_GAPS_SQL),
     "deal_duplicate_versions": (lq.deal_duplicate_versions, lq.DEAL_DUPLICATE_VERSIONS_SQL),
     "product_duplicate_versions": (lq.product_duplicate_versions, lq.PRODUCT_DUPLICATE_VERSIONS_SQL),
     "deals_without_product": (lq.deals_without_product, lq.DEALS_WITHOUT_PRODUCT_SQL),
