@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from decimal import Decimal as M
 
 import pytest
 
