@@ -70,6 +70,8 @@ def test_closing_after_opening_changes_nothing(balances):
 def test_repairs_are_idempotent(balances):
     once = ops.repair_opening_balance(balances)
     assert amounts(ops.repair_opening_balance(once)) == amounts(once)
+    closed = ops.repair_closing_balance(balances)
+    assert amounts(ops.repair_closing_balance(closed)) == amounts(closed)
 
 
 def test_changed_flag_and_change_log(balances):
