@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martsmith.operators import balances as balance_ops
 from martsmith.operators.estimates import deal_sample
 from martsmith.operators.graph import star_edges
+from martsmith.sources.tables import materialize
 
 log = logging.getLogger("martsmith.models")
 
@@ -130,7 +131,8 @@ def holiday_finish_model(holidays: DataFrame, deals: DataFrame, holdout: float =
     curve. Returns the open holidays planned to end later, with ``finish_probability``
     and ``will_finish``, and the metrics.
     """
-    features = holiday_features(holidays, deals)
+    # Features feed the fit, the evaluation and the scoring: derive them once.
+    features = materialize(holiday_features(holidays, deals))
     as_of = features.agg(F.max("loan_holiday_start_date")).first()[0]
     known = features.filter(F.col("loan_holiday_finish_date") <= F.lit(as_of)).withColumn("label", F.col("ended").cast("double"))
     held = F.coalesce(deal_sample(F.col("deal_rk"), holdout, seed=29), F.lit(False))
@@ -237,7 +239,7 @@ def client_match_model(history: DataFrame, holdout: float = 0.2) -> tuple[DataFr
     ROC curve. Every candidate pair is scored, including those without tax numbers.
     """
     profiles = client_profiles(history)
-    features = pair_features(candidate_pairs(profiles), profiles)
+    features = materialize(pair_features(candidate_pairs(profiles), profiles))
     labelled = features.filter(F.col("same_tax_number").isNotNull()).withColumn("label", F.col("same_tax_number").cast("double"))
     held = deal_sample(F.xxhash64("client_rk_a", "client_rk_b"), holdout, seed=31)
     assembler = VectorAssembler(inputCols=_MATCH_FEATURES, outputCol="features")
