@@ -29,6 +29,12 @@ def deal_sample(column: Column, fraction: float, seed: int = 17) -> Column:
     return bucket < F.lit(int(round(fraction * _BUCKETS)))
 
 
+def sample_fraction(deals: DataFrame, target_rows: int = TARGET_SAMPLE_ROWS) -> float:
+    """The share of deals to audit so that about ``target_rows`` deal rows are read."""
+    deal_rows = deals.count()
+    return 1.0 if deal_rows <= target_rows else target_rows / deal_rows
+
+
 def estimate_load_strategy(
     deals: DataFrame,
     holidays: DataFrame,
@@ -44,8 +50,7 @@ def estimate_load_strategy(
     chosen so that about ``target_rows`` deal rows are audited.
     """
     if fraction is None:
-        deal_rows = deals.count()
-        fraction = 1.0 if deal_rows <= target_rows else target_rows / deal_rows
+        fraction = sample_fraction(deals, target_rows)
     keyless = F.col("deal_rk").isNull()
     chosen = deal_sample(F.col("deal_rk"), fraction)
     sampled_deals = deals.filter(keyless | chosen)
