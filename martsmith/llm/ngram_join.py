@@ -8,6 +8,7 @@ matter, and bounds that follow from the sizes alone tell which parts need no com
 1. Linked documents share n-grams throughout the range of hashes. So a document that shares
    few of its lowest ones with any other document has no links. The matrix is cut into blocks
    of columns, and each block counts, for each document, the n-grams that others have too.
+   The few documents left are counted again, with all their n-grams.
 2. For the documents left, n-grams are ordered from rare to common. Linked documents then
    share one of their first n-grams, so only such pairs are candidates.
 3. Overlaps are counted for candidates in two steps: first each document with the best hub
@@ -22,7 +23,7 @@ bound is a necessary condition.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -132,30 +133,45 @@ def _shared_in_block(table: pa.Table) -> pa.Table:
     return pa.table({"set_key": found, "shared": totals})
 
 
-def _shared_counts(texts: DataFrame, blocks: int) -> DataFrame:
-    """How many of the lowest third of its n-grams each set shares with other sets, at least."""
+def _shared_counts(source: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[tuple]], blocks: int) -> DataFrame:
+    """How many of its n-grams each set has in common with other sets.
+
+    ``rows`` gives the key and n-grams of the documents in a batch. The count may be slightly
+    too high, never too low.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, np.ndarray] = {}
         size = 0
         for batch in batches:
-            for piece in slices(batch, "text"):
-                for ngrams in ngram_sets(piece.column("text")):
-                    key = _set_key(ngrams)
-                    if key is not None and key not in waiting:
-                        waiting[key] = ngrams[: -(-len(ngrams) // 3)].copy()
-                        size += len(waiting[key])
+            for key, ngrams in rows(batch):
+                if key is not None and key not in waiting:
+                    waiting[key] = ngrams
+                    size += len(ngrams)
                 if size >= BLOCK_ENTRIES:
                     yield _column_blocks(list(waiting.items()), blocks)
                     waiting, size = {}, 0
         if waiting:
             yield _column_blocks(list(waiting.items()), blocks)
 
-    parts = texts.select("text").mapInArrow(cut, "block int, hashes binary, keys binary, credits binary")
+    parts = source.mapInArrow(cut, "block int, hashes binary, keys binary, credits binary")
     counted = parts.groupBy("block").applyInArrow(_shared_in_block, "set_key long, shared long")
     return counted.groupBy("set_key").agg(F.sum("shared").alias("shared"))
 
 
+def _lowest_third(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+    for piece in slices(batch, "text"):
+        for ngrams in ngram_sets(piece.column("text")):
+            yield _set_key(ngrams), ngrams[: -(-len(ngrams) // 3)].copy()
+
+
+def _whole_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    lists = batch.column("ngrams")
+    values, bounds = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+    for key, low, high in zip(batch.column("set_key").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+        yield key, values[low:high]
+
+
 def _maybe_in(keys: DataFrame, key: str, column: str) -> Column:
     """Whether the value of ``column`` may be among ``keys``: never false for one that is.
 
@@ -230,9 +246,13 @@ def _first_ngrams(sets: DataFrame) -> DataFrame:
     )
 
 
-def _fits(one: str, other: str) -> Column:
-    """Whether the sizes of two sets allow a similarity of three quarters."""
-    return 4 * F.least(one, other) >= 3 * F.greatest(one, other)
+def _may_link() -> Column:
+    """Whether sizes allow a similarity of three quarters.
+
+    Then three sevenths of both sizes together are shared, but neither set shares more n-grams
+    with the other than with all sets.
+    """
+    return 7 * F.least("shared", "dst_shared") >= 3 * (F.col("n_shingles") + F.col("dst_size"))
 
 
 def _hub_pairs(entries: DataFrame) -> DataFrame:
@@ -241,12 +261,12 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     The hub of an n-gram is the set that shares most of its own n-grams: an original rather
     than one of its edited copies.
     """
-    rank = F.struct((F.col("shared") / F.col("n_shingles")).alias("rank"), "set_key", "n_shingles")
+    rank = F.struct((F.col("shared") / F.col("n_shingles")).alias("rank"), "set_key", "n_shingles", "shared")
     hubs = entries.groupBy("ngram").agg(F.max(rank).alias("hub"), F.count(F.lit(1)).alias("sets"))
-    hubs = hubs.filter(F.col("sets") > 1).select("ngram", F.col("hub.set_key").alias("dst"), F.col("hub.n_shingles").alias("dst_size"))
+    hubs = hubs.filter(F.col("sets") > 1).select("ngram", F.col("hub.set_key").alias("dst"), F.col("hub.n_shingles").alias("dst_size"), F.col("hub.shared").alias("dst_shared"))
     return (
         entries.join(hubs, "ngram")
-        .filter((F.col("set_key") != F.col("dst")) & _fits("n_shingles", "dst_size"))
+        .filter((F.col("set_key") != F.col("dst")) & _may_link())
         .groupBy(F.col("set_key").alias("src"), "dst")
         .count()
         .groupBy("src")
@@ -256,15 +276,16 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
 
 def _pairs_between_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """All candidate pairs whose sets are in different groups so far."""
-    grouped = entries.join(groups, "set_key").select("ngram", "set_key", "n_shingles", "component")
+    grouped = entries.join(groups, "set_key").select("ngram", "set_key", "n_shingles", "shared", "component")
     mixed = grouped.groupBy("ngram").agg(F.min("component").alias("a"), F.max("component").alias("b"))
     open_entries = grouped.join(mixed.filter("a < b").select("ngram"), "ngram")
     other = open_entries.select(
-        "ngram", F.col("set_key").alias("dst"), F.col("n_shingles").alias("dst_size"), F.col("component").alias("dst_group")
+        "ngram", F.col("set_key").alias("dst"), F.col("n_shingles").alias("dst_size"),
+        F.col("shared").alias("dst_shared"), F.col("component").alias("dst_group"),
     )
     return (
         open_entries.join(other, "ngram")
-        .filter((F.col("component") < F.col("dst_group")) & _fits("n_shingles", "dst_size"))
+        .filter((F.col("component") < F.col("dst_group")) & _may_link())
         .select(F.col("set_key").alias("src"), "dst")
         .distinct()
     )
@@ -289,11 +310,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key")
     )
     entries = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first()["n"] / 3
-    shared = _shared_counts(rows, max(8, math.ceil(entries / BLOCK_ENTRIES)))
+    shared = _shared_counts(rows.select("text"), _lowest_third, max(8, math.ceil(entries / BLOCK_ENTRIES)))
+    # Of the lowest third, linked sets share a quarter at least, or a twelfth of the set.
     chosen = materialize(
-        distinct_sets.drop("doc_key").join(shared, "set_key").filter(12 * F.col("shared") >= F.col("n_shingles"))
+        distinct_sets.join(shared, "set_key")
+        .filter(12 * F.col("shared") >= F.col("n_shingles"))
+        .select("set_key", "row_key", "n_shingles")
     )
     sets = materialize(_sets_of(rows.select("row_key", "text"), chosen))
+    entries = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first()["n"]
+    shared = _shared_counts(sets.select("set_key", "ngrams"), _whole_sets, max(8, math.ceil(entries / BLOCK_ENTRIES)))
+    # Of the whole set, linked sets share three quarters at least.
+    sets = materialize(sets.join(shared.filter("shared > 0"), "set_key").filter(4 * F.col("shared") >= 3 * F.col("n_shingles")))
     first = materialize(_first_ngrams(sets))
     candidates = first.select("set_key", "n_shingles", "shared", F.explode("first").alias("ngram"))
     nodes = first.select("set_key")
