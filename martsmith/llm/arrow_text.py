@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 # Bytes hashed at once: small enough for the temporary arrays to stay in the CPU cache.
 CHUNK_BYTES = 1 << 18
 # Texts handled at once inside one Arrow batch, by total size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))

@@ -38,7 +38,7 @@ from martsmith.sources.tables import materialize
 
 NGRAM_WORDS = 5
 # Entries of the matrix that one task holds in memory.
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
 # An n-gram in more documents than this is common and comes last in their order.
 COMMON_DOCUMENTS = 64
 _FILTER_BITS = 1 << 24

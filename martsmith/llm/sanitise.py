@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.sources.tables import materialize
+from martsmith.sources.tables import materialize, new_work_folder
 
 # Each pattern starts only where no longer match could start, so that a long run of
 # characters is read once and not again from each of its characters.
@@ -117,35 +117,41 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
         .select("text_key", "entity", "context", F.explode(F.array_distinct("words")).alias("term"))
         .filter(F.length("term") >= 3)
     )
-    pairs = materialize(
-        beside.select("entity", "term", "context")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("contexts"))
-        .filter(F.col("contexts") >= MIN_CONTEXTS)
+    beside = materialize(beside)
+    contexts = (
+        beside.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
     )
     together = (
-        beside.join(pairs, ["entity", "term"])
-        .select("entity", "term", "text_key")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("together"))
+        beside.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
     )
-    found = materialize(
+    near_any = beside.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
+
+    def doubt(texts: str) -> Column:
+        return -F.log2(F.col("together") / F.col(texts))
+
+    # A word beside many different values leaves too much doubt already, wherever else it occurs.
+    pairs = _stored(
+        contexts.filter(F.col("contexts") >= MIN_CONTEXTS)
+        .join(together, ["entity", "term"])
+        .join(near_any, "term")
+        .filter(doubt("near_any") <= MAX_DOUBT_BITS)
+        .select("entity", "term", "together")
+    )
+    found = _stored(
         docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(text, _WORDS))).alias("term"))
         .join(pairs.select("term").distinct(), "term")
         .distinct()
     )
-    doubt = -F.log2(F.col("together") / F.col("anywhere"))
-    terms = (
-        found.groupBy("term")
-        .agg(F.count(F.lit(1)).alias("anywhere"))
-        .join(together, "term")
-        .filter(doubt <= MAX_DOUBT_BITS)
-        .select("term")
-        .distinct()
-    )
-    return materialize(found.join(terms, "term").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    anywhere = found.groupBy("term").agg(F.count(F.lit(1)).alias("anywhere"))
+    terms = anywhere.join(pairs, "term").filter(doubt("anywhere") <= MAX_DOUBT_BITS).select("term").distinct()
+    return _stored(found.join(terms, "term").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The table written to the shared folder: Spark then knows its size and joins it accordingly."""
+    path = new_work_folder(df.sparkSession, "disclosing-terms")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def term_spans(text: Column, terms: Column) -> Column:
