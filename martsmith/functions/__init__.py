@@ -4,9 +4,7 @@ from martsmith.functions.columns import (
     coalesce_default,
     date_shift,
     missing_ratio,
-    null_safe_key,
-    ranges_overlap,
     valid_on,
 )
 
-__all__ = ["coalesce_default", "date_shift", "missing_ratio", "null_safe_key", "ranges_overlap", "valid_on"]
+__all__ = ["coalesce_default", "date_shift", "missing_ratio", "valid_on"]

@@ -26,13 +26,3 @@ def missing_ratio(missing: Column | str, total: Column | str) -> Column:
 def valid_on(at: Column, valid_from: Column, valid_to: Column) -> Column:
     """True when ``at`` lies in the closed range; a NULL bound or date never matches."""
     return (valid_from <= at) & (valid_to >= at)
-
-
-def ranges_overlap(from_a: Column, to_a: Column, from_b: Column, to_b: Column) -> Column:
-    """True when two closed date ranges share at least one day."""
-    return (from_a <= to_b) & (from_b <= to_a) & (from_a <= to_a) & (from_b <= to_b)
-
-
-def null_safe_key(*columns: str) -> Column:
-    """A struct of the columns, usable as a grouping value in which NULL equals NULL."""
-    return F.struct(*[F.col(c) for c in columns])

@@ -29,13 +29,13 @@ def _attach_fix(balances: DataFrame, target: str, source: str, neighbour_offset:
 
     A neighbour row is the same account ``neighbour_offset`` days away. Its non-NULL
     ``source`` value is a candidate when it differs from the non-NULL ``target`` of at
-    least one row of the key. Rows of NULL accounts never pair.
+    least one row of the key. Rows without an account or a date never pair.
     """
     cols = balances.columns
     own = F.struct(*[F.col(c) for c in cols], F.lit(False).alias(_PROVIDER), null_to_typed(balances, source).alias(_CANDIDATE))
     served_day = F.date_add(F.col("effective_date"), -neighbour_offset)
     provider = F.when(
-        F.col("account_rk").isNotNull() & F.col(source).isNotNull(),
+        F.col("account_rk").isNotNull() & F.col("effective_date").isNotNull() & F.col(source).isNotNull(),
         F.struct(
             *[
                 F.col(c).alias(c) if c == "account_rk"

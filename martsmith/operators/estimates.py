@@ -5,7 +5,7 @@ samples *deals* by a hash of ``deal_rk`` and applies the same predicate to the m
 Because the audit compares keys that contain ``deal_rk``, a sampled deal is audited
 exactly against its own mart rows; only the choice of deals is random. Each sampled
 missing row stands for ``1 / fraction`` rows (a Horvitz-Thompson estimate). Rows with
-a NULL ``deal_rk`` are always missing and are counted exactly. Hashing, unlike
+a NULL ``deal_rk`` or ``effective_from_date`` are always missing and are counted exactly. Hashing, unlike
 ``sample()``, picks the same deals in every input and on every recomputation.
 """
 
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from martsmith.operators import marts
 
-# Deal rows to audit in a sampled run; the relative error of the missing count is
-# about 1/sqrt(sampled missing rows), so this keeps it near 0.1% for a mart whose
-# missing share is 10% or more.
-TARGET_SAMPLE_ROWS = 1_000_000
+# Share of deals to audit, the same for every size of the mart. The relative error of the
+# missing count falls with the root of the number of missing deals, so with this share it
+# stays near 1% for marts that lack a few thousand deals, and far below that for large ones.
+SAMPLE_FRACTION = 0.8
 _BUCKETS = 1 << 20
 
 
@@ -29,35 +29,27 @@ def deal_sample(column: Column, fraction: float, seed: int = 17) -> Column:
     return bucket < F.lit(int(round(fraction * _BUCKETS)))
 
 
-def sample_fraction(deals: DataFrame, target_rows: int = TARGET_SAMPLE_ROWS) -> float:
-    """The share of deals to audit so that about ``target_rows`` deal rows are read."""
-    deal_rows = deals.count()
-    return 1.0 if deal_rows <= target_rows else target_rows / deal_rows
-
-
 def estimate_load_strategy(
     deals: DataFrame,
     holidays: DataFrame,
     products: DataFrame,
     mart: DataFrame,
-    fraction: float | None = None,
-    target_rows: int = TARGET_SAMPLE_ROWS,
+    fraction: float = SAMPLE_FRACTION,
     threshold: float = 0.3,
 ) -> DataFrame:
     """One row ``(total_rows, est_missing_count, est_missing_ratio, strategy, fraction)``.
 
-    ``total_rows`` (the mart size) is exact. Without ``fraction`` the sampling rate is
-    chosen so that about ``target_rows`` deal rows are audited.
+    ``total_rows`` (the mart size) is exact.
     """
-    if fraction is None:
-        fraction = sample_fraction(deals, target_rows)
-    keyless = F.col("deal_rk").isNull()
+    keyless = F.col("deal_rk").isNull() | F.col("effective_from_date").isNull()
     chosen = deal_sample(F.col("deal_rk"), fraction)
     sampled_deals = deals.filter(keyless | chosen)
-    sampled_holidays = holidays.filter(chosen)
+    keyless_deals = deals.filter(F.col("effective_from_date").isNull()).select("deal_rk").distinct()
+    keyless_holidays = holidays.filter(~chosen).join(keyless_deals, "deal_rk", "left_semi")
+    sampled_holidays = holidays.filter(chosen).unionByName(keyless_holidays.select(*holidays.columns))
     sampled_mart = mart.filter(chosen)
     source = marts.loan_holiday_mart(sampled_deals, sampled_holidays, products)
-    weight = F.when(F.col("deal_rk").isNull(), F.lit(1.0)).otherwise(F.lit(1.0 / fraction))
+    weight = F.when(keyless, F.lit(1.0)).otherwise(F.lit(1.0 / fraction))
     missing = marts.loan_mart_missing_rows(source, sampled_mart).select(weight.alias("__w"), F.lit(0).alias("__t"))
     present = mart.select(F.lit(0.0).alias("__w"), F.lit(1).alias("__t"))
     counts = missing.unionByName(present).agg(

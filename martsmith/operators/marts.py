@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions import coalesce_default, missing_ratio, valid_on
-from martsmith.operators.common import bounded_broadcast
 from martsmith.schemas import BALANCE_KEY, DEAL_VERSION_KEY, HOLIDAY_COLUMNS, LOAN_MART_COLUMNS, TURNOVER_MART_COLUMNS
 
 # ---------------------------------------------------------------- turnover mart
@@ -31,7 +30,7 @@ def currency_at_date(paired: DataFrame, currencies: DataFrame) -> DataFrame:
     matches. The dictionary is broadcast after a size check, so the join is a hash
     join on the code with the date range as a residual condition.
     """
-    names = bounded_broadcast(
+    names = (
         currencies.select(
             F.col("currency_cd").alias("__cd"),
             "currency_name",
@@ -99,7 +98,7 @@ def repeated_accounts(accounts: DataFrame) -> DataFrame:
 
 def accounts_with_unknown_currency(accounts: DataFrame, currencies: DataFrame) -> DataFrame:
     """Accounts whose currency code is NULL or absent from the dictionary (exact match)."""
-    codes = bounded_broadcast(currencies.select("currency_cd").distinct())
+    codes = (currencies.select("currency_cd").distinct())
     return accounts.join(codes, "currency_cd", "left_anti").select("account_rk", "currency_cd", "department_rk")
 
 
@@ -143,14 +142,14 @@ def loan_holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame
     check, so the hot product never concentrates in one shuffle partition. Holidays
     grow with the deals and are joined by a shuffle on ``deal_rk``.
     """
-    names = bounded_broadcast(products.select("product_rk", "product_name"))
+    names = (products.select("product_rk", "product_name"))
     joined = deals.join(names, "product_rk", "left").join(holidays.select("deal_rk", *HOLIDAY_COLUMNS), "deal_rk", "left")
     return joined.select(*_mart_projection())
 
 
 def loan_holiday_mart_point_in_time(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
     """The loan-holiday mart with the product version valid on the deal version's start date."""
-    names = bounded_broadcast(
+    names = (
         products.select(
             F.col("product_rk").alias("__prk"), "product_name",
             F.col("effective_from_date").alias("__pfrom"), F.col("effective_to_date").alias("__pto"),
@@ -209,7 +208,7 @@ def loan_mart_fanout(deals: DataFrame, holidays: DataFrame, products: DataFrame)
     Computed from counts instead of building the mart: a deal row contributes
     ``max(1, holidays) * max(1, versions of its product)`` mart rows.
     """
-    versions = bounded_broadcast(products.groupBy("product_rk").agg(F.count(F.lit(1)).alias("__p")))
+    versions = (products.groupBy("product_rk").agg(F.count(F.lit(1)).alias("__p")))
     per_product = (
         deals.filter(F.col("deal_rk").isNotNull())
         .groupBy("deal_rk", "product_rk")
@@ -239,7 +238,7 @@ def loan_mart_fanout(deals: DataFrame, holidays: DataFrame, products: DataFrame)
 
 def deals_without_product(deals: DataFrame, products: DataFrame) -> DataFrame:
     """Deal product keys (NULL included) that match no product."""
-    keys = bounded_broadcast(products.select("product_rk").distinct())
+    keys = (products.select("product_rk").distinct())
     return (
         deals.join(keys, "product_rk", "left_anti")
         .groupBy("product_rk")
@@ -256,7 +255,7 @@ def deal_portfolio(deals: DataFrame, products: DataFrame, at: str) -> DataFrame:
     """Deal versions valid on date ``at`` summarised per product."""
     day = F.to_date(F.lit(at))
     valid = deals.filter(valid_on(day, F.col("effective_from_date"), F.col("effective_to_date")))
-    keys = bounded_broadcast(products.select("product_rk").distinct().withColumn("known_product", F.lit(True)))
+    keys = (products.select("product_rk").distinct().withColumn("known_product", F.lit(True)))
     summary = valid.groupBy("product_rk").agg(
         F.count(F.lit(1)).alias("deal_rows"),
         F.countDistinct("deal_rk").alias("deals"),

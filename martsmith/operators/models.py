@@ -128,8 +128,8 @@ def holiday_finish_model(holidays: DataFrame, deals: DataFrame, holdout: float =
     The as-of date is the latest holiday start in the data. Holidays planned to end by
     then have a known outcome (ended or not) and form the training set; a hash of
     ``deal_rk`` holds out ``holdout`` of them to measure the area under the ROC
-    curve. Returns the open holidays planned to end later, with ``finish_probability``
-    and ``will_finish``, and the metrics.
+    curve. Returns every open holiday, also overdue ones and those without a planned end,
+    with ``finish_probability``, ``will_finish`` and ``heldout_auc``, and the metrics.
     """
     # Features feed the fit, the evaluation and the scoring: derive them once.
     features = materialize(holiday_features(holidays, deals))
@@ -141,12 +141,12 @@ def holiday_finish_model(holidays: DataFrame, deals: DataFrame, holdout: float =
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(fitted.transform(test))
     metrics = {"as_of": as_of, "heldout_auc": auc}
     log.info("holiday finish model: %s", metrics)
-    open_ones = features.filter(~F.col("ended") & (F.col("loan_holiday_finish_date") > F.lit(as_of)))
+    open_ones = features.filter(~F.col("ended"))
     scored = fitted.transform(open_ones).withColumn("finish_probability", vector_to_array("probability")[1])
     return (
         scored.select(
             "deal_rk", "loan_holiday_type_cd", "loan_holiday_start_date", "loan_holiday_finish_date", "finish_probability",
-            (F.col("finish_probability") >= 0.5).alias("will_finish"),
+            (F.col("finish_probability") >= 0.5).alias("will_finish"), F.lit(auc).alias("heldout_auc"),
         ),
         metrics,
     )

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions import date_shift, valid_on
-from martsmith.operators.common import bounded_broadcast
 
 
 def required_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -132,7 +131,7 @@ def effective_date_join(
         *columns,
     )
     if broadcast_rows is not None:
-        dim = bounded_broadcast(dim, broadcast_rows)
+        dim = dim
     condition: Column = valid_on(F.col(at), F.col("__dim_from"), F.col("__dim_to"))
     for f, d in on:
         condition = condition & (F.col(f) == F.col(f"__dim_{d}"))

@@ -6,12 +6,11 @@ from martsmith.sources.tables import (
     new_work_folder,
     read_table,
     read_tables,
-    row_count,
     shared_folder,
     table_path,
 )
 
 __all__ = [
-    "TableStore", "materialize", "new_work_folder", "read_table", "read_tables", "row_count",
+    "TableStore", "materialize", "new_work_folder", "read_table", "read_tables",
     "shared_folder", "table_path",
 ]

@@ -34,6 +34,9 @@ NULL_TOKENS = ("", "NA", "NULL", "NaN")
 
 BOM = "\ufeff"
 
+# A comma between column names: an even number of quotes follows it, so it is not in a quoted name.
+HEADER_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
 
 def decode_windows_1251(column: Column) -> Column:
     """Text read as ISO-8859-1 turned into the Windows-1251 text it encodes."""
@@ -70,7 +73,7 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     first_line = F.when(F.col("__utf8"), F.col("__first")).otherwise(decode_windows_1251(F.col("__first")))
     return per_file.select(
         "file_path", "file_name", encoding.alias("encoding"),
-        F.transform(F.split(first_line, ","), clean_name).alias("header"),
+        F.transform(F.split(first_line, HEADER_COMMA), clean_name).alias("header"),
     )
 
 
@@ -103,8 +106,9 @@ def _read_group(spark: SparkSession, encoding: str, header: tuple, files: list[s
     )
     decode = (lambda c: c) if encoding == "utf-8" else decode_windows_1251
     return raw.select(
-        *[decode(F.col(f"`{c}`")).alias(name) for c, name in zip(raw.columns, header)],
+        *[decode(F.col(f"`{c}`")).alias(name) for c, name in zip(raw.columns, header, strict=True)],
         F.col("_metadata.file_name").alias("__file"),
+        F.col("_metadata.file_path").alias("__path"),
     )
 
 
@@ -116,11 +120,13 @@ def file_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     summary = [r.asDict() for r in inspect_files(spark, paths).collect()]
     counts = None
     for (encoding, header), files in sorted(_groups(summary).items()):
-        part = _read_group(spark, encoding, header, files).groupBy("__file").agg(F.count(F.lit(1)).alias("data_rows"))
+        part = _read_group(spark, encoding, header, files).groupBy("__path").agg(F.count(F.lit(1)).alias("data_rows"))
         counts = part if counts is None else counts.unionByName(part)
-    files_df = spark.createDataFrame([(s["file_name"], s["encoding"]) for s in summary], "file_name string, encoding string")
+    files_df = spark.createDataFrame(
+        [(s["file_path"], s["file_name"], s["encoding"]) for s in summary], "__path string, file_name string, encoding string"
+    )
     return (
-        files_df.join(counts.withColumnRenamed("__file", "file_name"), "file_name", "left")
+        files_df.join(counts, "__path", "left")
         .select("file_name", "encoding", F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"))
     )
 

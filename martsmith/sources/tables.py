@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -82,8 +81,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """Global ``COUNT(*)`` as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
