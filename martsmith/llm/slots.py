@@ -41,7 +41,7 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
         known = known.withColumn("kept", F.lit(None).cast("int"))
     else:
         old = previous.select("slot", F.col("shard").alias("old")).filter(F.col("old") < shards)
-        filled = F.sum("bytes").over(Window.partitionBy("old").orderBy(F.desc("bytes"), "slot"))
+        filled = F.sum("bytes").over(Window.partitionBy("old").orderBy("slot"))
         known = known.join(old, "slot", "left").withColumn(
             "kept", F.when(F.col("old").isNotNull() & (filled <= F.col("share")), F.col("old"))
         )
