@@ -8,60 +8,44 @@ in few bits. Everything here is built from Spark's own column functions.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
-# Two vote counters share one 64-bit number, 32 bits each: one addition serves two bits.
-_LANES = 32
-_LANE_MASK = (1 << 32) | 1
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and use it in ``body`` as often as needed."""
-    return F.transform(F.array(value), body)[0]
+def text_key(text: Column) -> Column:
+    """The key under which ``fingerprints`` returns the fingerprint of a text. A NULL text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def fingerprint(text: Column) -> Column:
-    """The 64-bit SimHash of a text, as a long.
+def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
+    """The 64-bit SimHash of each distinct text: text_key, fingerprint (a long).
 
     Terms are pairs of neighbouring words (runs without white space, any case); a pair weighs
     as much as its first word is long, up to 16, since long words tell texts apart better.
-    Equal texts have equal fingerprints. A NULL text counts as empty.
+    A bit is set if the terms that vote for it outweigh those against it. So copies of a text,
+    which multiply all votes alike, are counted under one key, and each task sums up the
+    votes of its terms before anything is shuffled.
     """
-
-    def terms(words: Column) -> Column:
-        return F.transform(
-            words,
-            lambda word, at: F.struct(
-                F.xxhash64(word, F.get(words, at + 1)).alias("hash"),
-                F.least(F.length(word) + 1, F.lit(16)).cast("long").alias("weight"),
-            ),
-        )
-
-    names = [f"v{lane}" for lane in range(_LANES)]
-    start = F.struct(F.lit(0).cast("long").alias("all"), *[F.lit(0).cast("long").alias(name) for name in names])
-
-    def vote(votes: Column, term: Column) -> Column:
-        lanes = [
-            votes[name] + F.shiftright(term["hash"], lane).bitwiseAND(F.lit(_LANE_MASK)) * term["weight"]
-            for lane, name in enumerate(names)
-        ]
-        return F.struct((votes["all"] + term["weight"]).alias("all"), *[v.alias(n) for v, n in zip(lanes, names, strict=True)])
-
-    def decide(votes: Column) -> Column:
-        one = F.lit(1).cast("long")
-        result = F.lit(0).cast("long")
-        for lane, name in enumerate(names):
-            low, high = votes[name].bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(votes[name], 32)
-            for count, bit in ((low, lane), (high, lane + _LANES)):
-                result = result.bitwiseOR(F.when(2 * count > votes["all"], F.shiftleft(one, bit)).otherwise(0))
-        return result
-
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
-    return _bind(words, lambda bound: F.aggregate(terms(bound), start, vote, decide))
+    split = texts.select(text_key(F.col(text)).alias("text_key"), words.alias("word"))
+    followers = F.slice("word", F.lit(2), F.size("word")).alias("follower")
+    terms = split.select("text_key", F.inline(F.arrays_zip("word", followers))).select(
+        "text_key",
+        F.xxhash64("word", "follower").alias("hash"),
+        F.least(F.length("word") + 1, F.lit(16)).cast("long").alias("weight"),
+    )
+    votes = terms.groupBy("text_key").agg(
+        F.sum("weight").alias("all"),
+        *[F.sum(F.shiftright("hash", bit).bitwiseAND(F.lit(1)) * F.col("weight")).alias(f"bit{bit}") for bit in range(BITS)],
+    )
+    result = F.lit(0).cast("long")
+    for bit in range(BITS):
+        won = 2 * F.col(f"bit{bit}") > F.col("all")
+        result = result.bitwiseOR(F.when(won, F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(0))
+    return votes.select("text_key", result.alias("fingerprint"))
 
 
 def as_text(value: Column) -> Column:

@@ -72,7 +72,9 @@ def test_fingerprint_search_matches_all_pairs(spark):
 def test_equal_texts_have_equal_fingerprints_and_edits_stay_near(spark):
     text = words(400, 6)
     rows = [(" ".join(text),), (" ".join(text),), (" ".join([*text[:390], *words(10, 7)]),), (" ".join(words(400, 8)),), (None,), ("",)]
-    got = [r[0] % (1 << 64) for r in spark.createDataFrame(rows, "t string").select(simhash.fingerprint(F.col("t"))).collect()]
+    texts = spark.createDataFrame(rows, "t string")
+    found = {r.text_key: r.fingerprint % (1 << 64) for r in simhash.fingerprints(texts, "t").collect()}
+    got = [found[r[0]] for r in texts.select(simhash.text_key(F.col("t"))).collect()]
     assert got[0] == got[1] and got[4] == got[5]
     assert (got[0] ^ got[2]).bit_count() < 12 < (got[0] ^ got[3]).bit_count()
 
