@@ -39,8 +39,6 @@ from martsmith.sources.tables import materialize
 NGRAM_WORDS = 5
 # Entries of the matrix that one task holds in memory.
 BLOCK_ENTRIES = 1_000_000
-# An n-gram in more documents than this is common and comes last in their order.
-COMMON_DOCUMENTS = 64
 _FILTER_BITS = 1 << 24
 
 
@@ -228,21 +226,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def _first_ngrams(sets: DataFrame) -> DataFrame:
     """The n-grams of each set of which linked sets share one at least, the rare ones first.
 
-    Linked sets share a quarter of the larger one's n-grams within the lower halves of both.
-    Whatever the order of those halves, all but a quarter of the set, and one more, suffice.
+    Linked sets share three quarters of each, so the first one they share, in any order common
+    to all sets, is within the first quarter, or next to it. ``position`` counts from 0 and
+    includes n-grams that no other set has; they come first and are left out. ``previous`` is
+    the n-gram before, and ``shared`` how many n-grams of the set others have too.
     """
-    half = F.slice("ngrams", F.lit(1), F.ceil(F.col("n_shingles") / 2).cast("int"))
-    lower = sets.select("set_key", "n_shingles", "shared", half.alias("half"))
-    entries = lower.select("set_key", F.explode("half").alias("ngram"))
-    common = entries.groupBy("ngram").count().filter(F.col("count") > COMMON_DOCUMENTS).select("ngram")
-    common_of = entries.join(common, "ngram").groupBy("set_key").agg(F.collect_list("ngram").alias("common"))
-    nothing = F.array().cast("array<long>")
-    ordered = F.concat(F.array_except("half", "common"), F.array_intersect("half", "common"))
-    needed = (F.size("half") - F.ceil(F.col("n_shingles") / 4) + 1).cast("int")
+    entries = sets.select("set_key", F.explode("ngrams").alias("ngram"))
+    repeated = entries.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    ordered = entries.join(repeated, "ngram").groupBy("set_key").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("sets", "ngram"))), lambda entry: entry["ngram"]).alias("ordered")
+    )
+    alone = F.col("n_shingles") - F.size("ordered")
+    needed = (F.floor(F.col("n_shingles") / 4) + 1 - alone).cast("int")
+    first = F.slice("ordered", F.lit(1), F.greatest(needed, F.lit(0)))
     return (
-        lower.join(common_of, "set_key", "left")
-        .withColumn("common", F.coalesce("common", nothing))
-        .select("set_key", "n_shingles", "shared", F.slice(ordered, F.lit(1), needed).alias("first"))
+        sets.select("set_key", "n_shingles")
+        .join(ordered, "set_key")
+        .select("set_key", "n_shingles", F.size("ordered").cast("long").alias("shared"), alone.alias("alone"), first.alias("first"))
+        .select("*", F.posexplode("first").alias("at", "ngram"))
+        .select(
+            "set_key", "n_shingles", "shared", "ngram",
+            (F.col("alone") + F.col("at")).alias("position"),
+            F.get("first", F.col("at") - 1).alias("previous"),
+        )
     )
 
 
@@ -275,17 +281,26 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_between_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """All candidate pairs whose sets are in different groups so far."""
-    grouped = entries.join(groups, "set_key").select("ngram", "set_key", "n_shingles", "shared", "component")
+    """All candidate pairs whose sets are in different groups so far.
+
+    A pair counts only where its first common n-gram may be. What follows that n-gram, in both
+    sets, must suffice for a link, and the n-grams before it cannot be the same.
+    """
+    grouped = entries.join(groups, "set_key").select("ngram", "set_key", "n_shingles", "position", "previous", "component")
     mixed = grouped.groupBy("ngram").agg(F.min("component").alias("a"), F.max("component").alias("b"))
     open_entries = grouped.join(mixed.filter("a < b").select("ngram"), "ngram")
     other = open_entries.select(
         "ngram", F.col("set_key").alias("dst"), F.col("n_shingles").alias("dst_size"),
-        F.col("shared").alias("dst_shared"), F.col("component").alias("dst_group"),
+        F.col("position").alias("dst_position"), F.col("previous").alias("dst_previous"), F.col("component").alias("dst_group"),
     )
+    rest = F.least(F.col("n_shingles") - F.col("position"), F.col("dst_size") - F.col("dst_position"))
     return (
         open_entries.join(other, "ngram")
-        .filter((F.col("component") < F.col("dst_group")) & _may_link())
+        .filter(
+            (F.col("component") < F.col("dst_group"))
+            & (7 * rest >= 3 * (F.col("n_shingles") + F.col("dst_size")))
+            & F.coalesce(F.col("previous") != F.col("dst_previous"), F.lit(True))
+        )
         .select(F.col("set_key").alias("src"), "dst")
         .distinct()
     )
@@ -322,9 +337,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     shared = _shared_counts(sets.select("set_key", "ngrams"), _whole_sets, max(8, math.ceil(entries / BLOCK_ENTRIES)))
     # Of the whole set, linked sets share three quarters at least.
     sets = materialize(sets.join(shared.filter("shared > 0"), "set_key").filter(4 * F.col("shared") >= 3 * F.col("n_shingles")))
-    first = materialize(_first_ngrams(sets))
-    candidates = first.select("set_key", "n_shingles", "shared", F.explode("first").alias("ngram"))
-    nodes = first.select("set_key")
+    candidates = materialize(_first_ngrams(sets))
+    nodes = sets.select("set_key")
     links = materialize(_linked(_hub_pairs(candidates), sets, similarity))
     groups = materialize(connected_components(nodes, links, "set_key"))
     more = materialize(_linked(_pairs_between_groups(candidates, groups), sets, similarity))

@@ -30,8 +30,8 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_words", F.lit("clash"))
 
 
-def test_similar_groups_match_all_pairs(docs):
-    rows = docs.collect()
+def smallest_linked(rows: list) -> list[tuple[str, int, str]]:
+    """Key, set size and smallest linked key of each row, by comparing all pairs."""
     sets = []
     for row in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").lower())
@@ -41,14 +41,32 @@ def test_similar_groups_match_all_pairs(docs):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
     ids = {g: min((r.doc_id for r, h in zip(rows, group, strict=True) if h == g and r.doc_id), default=None) for g in group}
-    expected = sorted((str(r.doc_id), len(s), str(ids[g])) for r, s, g in zip(rows, sets, group, strict=True))
+    return sorted((str(r.doc_id), len(s), str(ids[g])) for r, s, g in zip(rows, sets, group, strict=True))
+
+
+def test_similar_groups_match_all_pairs(docs):
     got = ngram_join.similar_groups(docs).collect()
-    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == smallest_linked(docs.collect())
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["1", "4", "5", "6", "7", "9", "10", "None"])
 
 
+def test_copies_of_edited_copies_are_linked_as_by_all_pairs(spark):
+    rng = random.Random(11)
+    texts = [words(90, seed) for seed in (21, 22)]
+    while len(texts) < 150:
+        copy = list(rng.choice(texts))
+        for _ in range(rng.randint(1, 4)):
+            copy[rng.randrange(len(copy))] = rng.choice(["new", "other", "changed", "word"])
+        texts.append(copy[: len(copy) - rng.randint(0, 4)])
+    rows = spark.createDataFrame([(i + 1, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    expected = smallest_linked(rows.collect())
+    assert 5 < len({component for _, _, component in expected}) < 140
+    got = ngram_join.similar_groups(rows).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark, docs):
     base = words(60, 1)
     items = [("a", " ".join(base[5:25])), ("b", "WORDS"), ("c", None), ("d", ""), (None, " ".join(words(80, 2)[:14]))]
