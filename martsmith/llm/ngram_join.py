@@ -374,12 +374,10 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     )
     rows = docs.withColumn("row_key", F.xxhash64(key, text))
     maybe = _maybe_in(several, "of_key", "row_key")
-    looked_up = (
-        rows.filter(maybe)
-        .join(several, F.col("row_key") == F.col("of_key"), "left")
-        .filter(F.coalesce("stays", F.lit(True)))
-        # Of a document that is repeated as a whole one row stays; rows not looked for all stay.
-        .withColumn("apart", F.when(F.col("stays").isNull(), F.monotonically_increasing_id()))
-        .dropDuplicates(["row_key", "apart"])
-    )
-    return rows.filter(~maybe).select(docs.columns).unionByName(looked_up.select(docs.columns))
+    looked_up = rows.filter(maybe)
+    row_of = F.col("row_key") == F.col("of_key")
+    # Of a document that is repeated as a whole one row stays; rows not looked for all stay.
+    staying = looked_up.join(several.filter("stays"), row_of, "left_semi").dropDuplicates(["row_key"])
+    others = looked_up.join(several, row_of, "left_anti")
+    parts = [part.select(docs.columns) for part in (rows.filter(~maybe), others, staying)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
