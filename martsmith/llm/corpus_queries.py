@@ -77,15 +77,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and whether it exceeds a context of 4096 tokens."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    # The length is taken first, so that texts need not travel to the stored counts.
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counted = token_counts.count_tokens(docs, tokenizer, new_work_folder(spark, "token-counts"))
-    return counted.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-    )
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
