@@ -15,8 +15,14 @@ from martsmith.sources.tables import new_work_folder, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that fit two languages equally well."""
-    found = language.identify_language(docs, language.fit_language_model(docs))
+    """Drop documents without letters and those that fit two languages equally well.
+
+    Where no document names its language, there are none to compare, and all with letters stay.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(language.has_letters())
+    found = language.identify_language(docs, model)
     return found.filter(~F.col("ambiguous")).select(docs.columns)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.arrow_text import add_columns, slices, text_bytes
@@ -148,15 +148,19 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     return LanguageModel(languages, codes, np.array(weights))
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text holds a letter of any alphabet; false for NULL."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", drop_text: bool = False) -> DataFrame:
     """Add lang_pred, score (0 to 1) and ambiguous to each document, judged by its whole text.
 
     Texts that are NULL or hold no letter get ``und``, score 0 and ambiguous true. Columns
     of these names are replaced.
     """
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = add_columns(
-        docs.withColumn("has_letters", lettered),
+        docs.withColumn("has_letters", has_letters(text)),
         text,
         "lang_pred string, score double, ambiguous boolean",
         model.predict,

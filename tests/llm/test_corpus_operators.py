@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martsmith.llm import decontamination, language, mixing, ngram_join, sanitise, simhash, slots, toxicity, url_rules
 
 
@@ -135,6 +136,12 @@ def test_languages_are_told_apart(spark):
     assert all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in language.identify_language(tested, model).collect())
 
 
+def test_documents_of_unnamed_languages_stay(spark):
+    rows = [(1, "plain words", None), (2, "слова", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_personal_data_positions(spark):
     # Addresses and numbers are made up for the test.
     text = "é a@b.c_d@e.f 1.2.3.4.5 1.2.3.999 or 4111 1111 1111 1111 +1 (555) 010-9999 x"
