@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from martsmith.operators import balances as balance_ops
 from martsmith.operators.estimates import deal_sample
-from martsmith.operators.graph import star_edges
 from martsmith.sources.tables import materialize
 
 log = logging.getLogger("martsmith.models")
@@ -192,10 +191,9 @@ def client_profiles(history: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Client pairs sharing a blocking key: the same name, tax number, or birth date and surname.
+    """All client pairs sharing a blocking key: the same name, tax number, or birth date and surname.
 
-    Within each block every client is paired with the block's smallest key only (a
-    star), so a very common name adds as many pairs as it has clients, not their square.
+    Every two clients of a block are a pair, so the result grows with the square of a block's size.
     """
     first_word = F.split(F.col("name"), " ").getItem(0)
     blocks = (
@@ -206,8 +204,14 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
         )
         .filter(F.col("block").isNotNull())
     )
-    edges = star_edges(blocks, "client_rk", "block")
-    return edges.select(F.least("src", "dst").alias("client_rk_a"), F.greatest("src", "dst").alias("client_rk_b")).distinct()
+    other = blocks.select(F.col("client_rk").alias("client_rk_b"), "block")
+    return (
+        blocks.withColumnRenamed("client_rk", "client_rk_a")
+        .join(other, "block")
+        .filter(F.col("client_rk_a") < F.col("client_rk_b"))
+        .select("client_rk_a", "client_rk_b")
+        .distinct()
+    )
 
 
 def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

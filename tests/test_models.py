@@ -87,3 +87,13 @@ def test_client_match_model_separates_duplicates_from_namesakes(spark):
     found = {(r["client_rk_a"], r["client_rk_b"]): r["is_match"] for r in pairs.collect()}
     duplicates = [(k, k + 1) for k in range(1, key, 4)]
     assert all(found.get(p) for p in duplicates)
+
+
+def test_all_clients_of_one_name_are_paired(spark):
+    # Made-up clients.
+    profiles = spark.createDataFrame(
+        [(key, "иванов иван", None, D(1970, 1, key)) for key in range(1, 5)] + [(5, "петров пётр", None, None)],
+        "client_rk bigint, name string, tax_number string, birth_date date",
+    )
+    pairs = [(r["client_rk_a"], r["client_rk_b"]) for r in models.candidate_pairs(profiles).collect()]
+    assert sorted(pairs) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
