@@ -63,9 +63,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents linked by sharing three quarters of their five-word shingles."""
+    """Groups of documents linked by sharing three quarters of their five-word shingles, and each one's links."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return ngram_join.similar_groups(docs).select("doc_id", "n_shingles", "component_id")
+    return ngram_join.similar_groups(docs, count_links=True).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

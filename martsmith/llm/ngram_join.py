@@ -39,6 +39,8 @@ from martsmith.sources.tables import materialize
 NGRAM_WORDS = 5
 # Entries of the matrix that one task holds in memory.
 BLOCK_ENTRIES = 1_000_000
+# Sets of one group that a task compares with as many others, about.
+LINK_SETS = 256
 _FILTER_BITS = 1 << 24
 
 
@@ -306,7 +308,61 @@ def _pairs_between_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:
+def _links_in_part(table: pa.Table, percent: int) -> pa.Table:
+    """Count, for each set of one or two parts of a group, the documents it links to.
+
+    With two parts, only links from one to the other count.
+    """
+    ngrams = table.column("ngrams")
+    sizes = pc.list_value_length(ngrams).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    _, ids = np.unique(pc.list_flatten(ngrams).to_numpy(), return_inverse=True)
+    parts, copies = table.column("part").to_numpy(), table.column("copies").to_numpy()
+    across = table.column("low")[0] != table.column("high")[0]
+    marked = np.zeros(len(ids), dtype=bool)
+    links = np.zeros(len(sizes), dtype=np.int64)
+    for at, (start, size) in enumerate(zip(starts, sizes, strict=True)):
+        own = ids[start : start + size]
+        marked[own] = True
+        shared = np.add.reduceat(marked[ids], starts, dtype=np.int64)
+        marked[own] = False
+        linked = 100 * shared >= percent * (sizes + size - shared)
+        if across:
+            linked &= parts != parts[at]
+        else:
+            linked[at] = False
+        links[at] = copies[linked].sum()
+    return pa.table({"set_key": table.column("set_key"), "links": links})
+
+
+def _link_counts(sets: DataFrame, groups: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """How many documents with other sets each set links to: set_key, links.
+
+    Links never leave a group. A large group is cut into parts, and each pair of parts is
+    compared by a task of its own, so that only counts and no pairs are passed on.
+    """
+    percent = round(similarity * 100)
+    several = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    parts = F.ceil(F.col("members") / LINK_SETS).cast("int")
+    dealt = (
+        groups.join(several, "component")
+        .withColumn("part", F.pmod(F.xxhash64("set_key"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("set_key", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+    return (
+        dealt.join(copies, "set_key")
+        .join(sets.select("set_key", "ngrams"), "set_key")
+        .groupBy("component", "low", "high")
+        .applyInArrow(lambda table: _links_in_part(table, percent), "set_key long, links long")
+        .groupBy("set_key")
+        .agg(F.sum("links").alias("links"))
+    )
+
+
+def similar_groups(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.75, count_links: bool = False
+) -> DataFrame:
     """Groups of documents connected by links: ``key``, row_key, n_shingles, component_id, group.
 
     Words stand between ASCII white space, and A-Z count as a-z. A document's set holds its
@@ -315,14 +371,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     union. component_id is the smallest key in a document's group; a document without words
     or text is a group of its own. ``group`` names the group even where keys repeat or are
     NULL, and is NULL without words. row_key is a hash of key and text and tells rows apart.
-    There is one result row for each input row, repeated rows included.
+    There is one result row for each input row, repeated rows included. With ``count_links``,
+    n_links follows: the number of other rows that a row itself links to, copies included.
     """
     if not 0.75 <= similarity <= 1:
         raise ValueError("similarity must be from 0.75 to 1")
     rows = docs.select(F.col(key).alias("doc_key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row_key"))
     described = materialize(add_columns(rows, "text", "n_shingles long, set_key long", _describe, drop_text=True))
     distinct_sets = described.dropna(subset=["set_key"]).groupBy("set_key").agg(
-        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key")
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key"),
+        F.count(F.lit(1)).alias("copies"),
     )
     entries = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first()["n"] / 3
     shared = _shared_counts(rows.select("text"), _lowest_third, max(8, math.ceil(entries / BLOCK_ENTRIES)))
@@ -348,12 +406,22 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     )
     smallest = grouped.groupBy("component").agg(F.min("doc_key").alias("component_id"))
     labels = grouped.join(smallest, "component").select("set_key", "component_id", F.col("component").alias("group"))
+    n_links = []
+    if count_links:
+        copies = distinct_sets.select("set_key", "copies")
+        links = _link_counts(sets, materialize(groups), copies, similarity)
+        counted = copies.join(links, "set_key", "left").select(
+            "set_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        )
+        labels = labels.join(counted, "set_key")
+        n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     return described.join(labels, "set_key", "left").select(
         F.col("doc_key").alias(key),
         "row_key",
         "n_shingles",
         F.coalesce("component_id", "doc_key").alias("component_id"),
         "group",
+        *n_links,
     )
 
 

@@ -68,6 +68,23 @@ def test_copies_of_edited_copies_are_linked_as_by_all_pairs(spark):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
 
 
+def test_links_are_counted_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LINK_SETS", 8)
+    rng = random.Random(12)
+    texts = [words(90, 31), words(90, 32), words(3, 33), []]
+    while len(texts) < 80:
+        copy = list(rng.choice(texts[:2]))
+        for _ in range(rng.randint(0, 3)):
+            copy[rng.randrange(len(copy))] = rng.choice(["new", "other"])
+        texts.append(copy)
+    sets = [{tuple(text[i : i + 5]) for i in range(max(1, len(text) - 4))} if text else set() for text in texts]
+    expected = [sum(100 * len(a & b) >= 75 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    assert len(set(expected)) > 5
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in ngram_join.similar_groups(rows, count_links=True).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark, docs):
     base = words(60, 1)
     items = [("a", " ".join(base[5:25])), ("b", "WORDS"), ("c", None), ("d", ""), (None, " ".join(words(80, 2)[:14]))]
