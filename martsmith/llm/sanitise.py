@@ -1,7 +1,7 @@
 """Personal data in texts, and terms that give it away.
 
-Patterns find the protected values themselves. The corpus then tells which words near them
-are as good as the value: a word that stands beside one value in several different places,
+Patterns find the protected values themselves. The corpus then tells which words
+are as good as the value: a word that shares texts with one value in several different places,
 and hardly occurs without it, leaves little doubt about the value. How little is measured
 in bits, and words below the threshold are treated like personal data wherever they occur.
 Everything here is built from Spark's own column functions.
@@ -24,9 +24,9 @@ _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-# Characters on each side of a protected value in which words count as standing beside it.
+# Characters on each side of a protected value, and words on each side of a word, that tell its places apart.
 CONTEXT = 40
-# A word is disclosing if it stands beside one value in at least this many different contexts ...
+# A word is disclosing if it shares texts with one value in at least this many different contexts ...
 MIN_CONTEXTS = 3
 # ... and leaves at most this many bits of doubt about the value when it is seen anywhere.
 MAX_DOUBT_BITS = 0.5
@@ -89,37 +89,41 @@ def protected_spans(text: Column) -> Column:
 def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """Words that give protected values away, by text: text_key and terms.
 
-    ``docs`` needs the column ``spans`` from ``protected_spans``. The words beside each value
-    are counted by different contexts, so copies of one document prove nothing. For those
-    that stand beside one value often enough, all texts are counted that have the word, and
-    those that have it beside the value: the share is the chance to guess the value.
+    ``docs`` needs the column ``spans`` from ``protected_spans``. The words of a text stand
+    beside each of its values, however far away, and are counted by what surrounds the value
+    and what surrounds the word: both must differ, so copies of one document prove nothing.
+    For those that stand beside one value often enough, all texts are counted that have the
+    word, and those that have it beside the value: the share is the chance to guess the value.
     """
-    beside = (
+    texts = (
         docs.filter(F.size("spans") > 0)
-        .select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"), F.explode("spans").alias("span"))
-        .select(
-            "text_key",
-            F.lower("span.value").alias("entity"),
-            F.substring(
-                "text", F.greatest(F.col("span.start") - CONTEXT + 1, F.lit(1)), F.least("span.start", F.lit(CONTEXT))
-            ).alias("left"),
-            F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT)).alias("right"),
-        )
+        .select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"), "spans")
+        .dropDuplicates(["text_key"])
+    )
+    values = texts.select("text_key", "text", F.explode("spans").alias("span")).select(
+        "text_key",
+        F.lower("span.value").alias("entity"),
+        F.xxhash64(
+            F.substring("text", F.greatest(F.col("span.start") - CONTEXT + 1, F.lit(1)), F.least("span.start", F.lit(CONTEXT))),
+            F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT)),
+        ).alias("value_context"),
+    )
+    # The parts of a value are no words beside it.
+    unnamed = F.transform("spans", lambda s: F.struct(F.lit("").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    words = (
+        texts.select("text_key", F.split(redact(F.col("text"), unnamed), _WORDS).alias("words"))
+        .select("text_key", "words", F.posexplode("words").alias("at", "term"))
+        .filter(F.col("term") != "")
         .select(
             "text_key",
-            "entity",
-            F.xxhash64("left", "right").alias("context"),
-            # The outermost words may be cut and are left out.
-            F.concat(
-                F.slice(F.split("left", _WORDS), 2, CONTEXT), F.reverse(F.slice(F.reverse(F.split("right", _WORDS)), 2, CONTEXT))
-            ).alias("words"),
+            "term",
+            F.xxhash64(F.slice("words", F.greatest(F.col("at") + 1 - CONTEXT, F.lit(1)), F.lit(2 * CONTEXT))).alias("term_context"),
         )
-        .select("text_key", "entity", "context", F.explode(F.array_distinct("words")).alias("term"))
-        .filter(F.length("term") >= 3)
     )
+    beside = words.join(values, "text_key")
     beside = materialize(beside)
-    contexts = (
-        beside.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
+    contexts = beside.groupBy("entity", "term").agg(
+        F.least(F.size(F.collect_set("value_context")), F.size(F.collect_set("term_context"))).alias("contexts")
     )
     together = (
         beside.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))

@@ -184,6 +184,16 @@ def test_terms_beside_one_value_disclose_it(spark):
     assert found[10].spans == [] and found[11].spans == []
 
 
+def test_terms_far_from_a_value_or_at_the_edge_disclose_it(spark):
+    # The names and addresses are made up for the test.
+    rows = [(i, f"Quillon {' '.join(words(60, i))} q@x.org") for i in range(4)]
+    rows += [(10 + i, f"{' '.join(words(20, i + 50))} z@x.org 李") for i in range(4)]
+    rows += [(20, "Quillon was here"), (21, "李 was here")]
+    found = {r.doc_id: r for r in sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s.value for s in found[20].spans] == ["Quillon"]
+    assert [s.value for s in found[21].spans] == ["李"]
+
+
 def test_toxic_texts_score_higher(spark):
     rows = [(" ".join([*words(40, i), *(["grobnik"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(200)]
     frame = spark.createDataFrame(rows, "text string, toxic int")
