@@ -264,3 +264,65 @@ def repair_closing_balance_by_join(balances: DataFrame) -> DataFrame:
         "account_rk", "effective_date", F.col("nb_account_in_sum").alias("fix")
     )
     return relational.update_from(balances, corrections, BALANCE_KEY, {"account_out_sum": "fix"})
+
+
+def latest_day_rows(balances: DataFrame) -> DataFrame:
+    """One row per account and day: the one loaded last.
+
+    Of rows loaded at the same time the greatest closing counts, then the greatest opening, with
+    NULL lowest. Rows without an account are left out. An aggregation, so a day that was sent
+    very often combines before the shuffle.
+    """
+    rank = F.struct("processed_dttm", "account_out_sum", "account_in_sum")
+    latest = balances.filter(F.col("account_rk").isNotNull()).groupBy(*BALANCE_KEY).agg(F.max(rank).alias("__last"))
+    return latest.select(*BALANCE_KEY, "__last.account_in_sum", "__last.account_out_sum", "__last.processed_dttm")
+
+
+def monthly_turnover(balances: DataFrame) -> DataFrame:
+    """A statement per account and calendar month: opening, money in, money out, closing.
+
+    ``balances`` holds one row per account and day, such as the repaired :func:`latest_day_rows`.
+    Days with a NULL amount are left out. ``unexplained_sum`` is what the daily movements do not
+    account for: 0 unless days are missing or their chain is broken.
+    """
+    complete = balances.filter(F.col("account_in_sum").isNotNull() & F.col("account_out_sum").isNotNull())
+    movement = (F.col("account_out_sum") - F.col("account_in_sum")).cast("decimal(18,2)")
+    nothing = F.lit(0).cast("decimal(18,2)")
+    statement = complete.groupBy("account_rk", F.trunc("effective_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min_by("account_in_sum", "effective_date").alias("opening_sum"),
+        F.sum(F.greatest(movement, nothing)).alias("inflow_sum"),
+        F.sum(F.greatest(-movement, nothing)).alias("outflow_sum"),
+        F.max_by("account_out_sum", "effective_date").alias("closing_sum"),
+    )
+    unexplained = F.col("closing_sum") - F.col("opening_sum") - F.col("inflow_sum") + F.col("outflow_sum")
+    return statement.withColumn("unexplained_sum", unexplained.cast("decimal(28,2)"))
+
+
+def month_end_restatements(balances: DataFrame, accounts: DataFrame, delay_days: int = 5) -> DataFrame:
+    """Month-end balances as first reported and as known now, per department and currency.
+
+    A row counts as reported if it was loaded at most ``delay_days`` full days after the month's
+    end. ``restated_accounts`` counts accounts whose two balances differ; no reported row equals
+    a NULL balance, but not 0. An account stored several times counts once, under its smallest
+    department and currency code; an unknown one under NULL.
+    """
+    month_ends = balances.filter(F.col("account_rk").isNotNull() & (F.col("effective_date") == F.last_day("effective_date")))
+    in_time = F.col("processed_dttm") < F.date_add("effective_date", delay_days + 1).cast("timestamp_ntz")
+    rank = F.struct("processed_dttm", "account_out_sum", "account_in_sum")
+    per_account = month_ends.groupBy(*BALANCE_KEY).agg(
+        F.max(F.when(in_time, rank))["account_out_sum"].alias("reported"), F.max(rank)["account_out_sum"].alias("current")
+    )
+    place = F.struct(F.col("department_rk").isNull(), "department_rk", F.col("currency_cd").isNull(), "currency_cd")
+    places = accounts.groupBy("account_rk").agg(F.min(place).alias("__place"))
+    placed = per_account.join(places, "account_rk", "left")
+    return placed.groupBy(
+        F.col("effective_date").alias("month_end"),
+        F.col("__place.department_rk").alias("department_rk"),
+        F.col("__place.currency_cd").alias("currency_cd"),
+    ).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.coalesce(F.sum("reported"), F.lit(0)).cast("decimal(28,2)").alias("reported_sum"),
+        F.coalesce(F.sum("current"), F.lit(0)).cast("decimal(28,2)").alias("current_sum"),
+        F.count(F.when(~F.col("reported").eqNullSafe(F.col("current")), 1)).alias("restated_accounts"),
+    )

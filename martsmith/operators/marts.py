@@ -27,8 +27,8 @@ def currency_at_date(paired: DataFrame, currencies: DataFrame) -> DataFrame:
     """Left range join: add the currency names valid on ``effective_date``.
 
     Codes compare exactly; both ends of the range are inclusive and a NULL end never
-    matches. The dictionary is broadcast after a size check, so the join is a hash
-    join on the code with the date range as a residual condition.
+    matches. Spark broadcasts the dictionary if its size allows and otherwise shuffles by
+    the code, with the date range as a residual condition.
     """
     names = (
         currencies.select(
@@ -138,9 +138,9 @@ def loan_holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame
     """The 19-column loan-holiday mart, joined on keys alone.
 
     A deal row with ``h`` holidays and ``p`` product versions yields
-    ``max(1, h) * max(1, p)`` rows. Products are a dictionary: broadcast after a size
-    check, so the hot product never concentrates in one shuffle partition. Holidays
-    grow with the deals and are joined by a shuffle on ``deal_rk``.
+    ``max(1, h) * max(1, p)`` rows. Products are a dictionary that Spark broadcasts if its
+    size allows, so that the hot product stays spread out. Holidays grow with the deals and
+    are joined by a shuffle on ``deal_rk``.
     """
     names = (products.select("product_rk", "product_name"))
     joined = deals.join(names, "product_rk", "left").join(holidays.select("deal_rk", *HOLIDAY_COLUMNS), "deal_rk", "left")
@@ -265,3 +265,58 @@ def deal_portfolio(deals: DataFrame, products: DataFrame, at: str) -> DataFrame:
         "product_rk", "deal_rows", "deals", "total_sum",
         F.coalesce(F.col("known_product"), F.lit(False)).alias("known_product"),
     )
+
+
+# ---------------------------------------------------------------- exposure at month ends
+
+
+def month_ends_within(valid_from: Column, valid_to: Column, first: str, last: str) -> Column:
+    """The month ends from ``first`` to ``last`` that lie in the closed range; empty if a bound is NULL.
+
+    ``first`` and ``last`` are month ends themselves, so the list has a known greatest length.
+    """
+
+    def months(date: Column) -> Column:
+        return F.year(date) * 12 + F.month(date)
+
+    first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
+    low = months(F.greatest(valid_from, first_day))
+    high = months(F.least(F.date_add(valid_to, 1), F.date_add(last_day, 1))) - 1
+    listed = F.when(valid_from.isNotNull() & valid_to.isNotNull() & (low <= high), F.sequence(low, high))
+    return F.transform(
+        F.coalesce(listed, F.array().cast("array<int>")),
+        lambda month: F.last_day(F.make_date(F.floor((month - 1) / 12).cast("int"), (month - 1) % 12 + 1, F.lit(1))),
+    )
+
+
+def holiday_exposure(deals: DataFrame, holidays: DataFrame, first: str, last: str) -> DataFrame:
+    """Per month end and department: deals and their amount, in all and on a repayment holiday.
+
+    At each month end a deal counts once, in the version valid that day that started last (then:
+    was loaded last, has the greatest amount, the greatest department; NULL lowest). It is on
+    holiday if one has started and has not actually finished by then. Versions and holidays are
+    turned into the month ends they cover and meet in one aggregation by deal and month end, so
+    repeated rows change nothing and a deal with many rows combines before the shuffle.
+    """
+    version = F.struct("effective_from_date", "processed_dttm", "deal_sum", "department_rk")
+    covered = month_ends_within(F.col("effective_from_date"), F.col("effective_to_date"), first, last)
+    versions = deals.select("deal_rk", version.alias("version"), F.lit(False).alias("on_holiday"), F.explode(covered).alias("month_end"))
+    until = F.coalesce(F.date_add("loan_holiday_fact_finish_date", -1), F.lit(last).cast("date"))
+    running = month_ends_within(F.col("loan_holiday_start_date"), until, first, last)
+    nothing = F.lit(None).cast(versions.schema["version"].dataType)
+    pauses = holidays.select("deal_rk", nothing.alias("version"), F.lit(True).alias("on_holiday"), F.explode(running).alias("month_end"))
+    taken = (
+        versions.unionByName(pauses)
+        .filter(F.col("deal_rk").isNotNull())
+        .groupBy("deal_rk", "month_end")
+        .agg(F.max("version").alias("version"), F.max("on_holiday").alias("on_holiday"))
+        .filter(F.col("version").isNotNull())
+    )
+    amount = F.coalesce(F.col("version.deal_sum"), F.lit(0).cast("decimal(18,2)"))
+    nought = F.lit(0).cast("decimal(18,2)")
+    return taken.groupBy("month_end", F.col("version.department_rk").alias("department_rk")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum(amount).alias("total_sum"),
+        F.count(F.when(F.col("on_holiday"), 1)).alias("holiday_deals"),
+        F.sum(F.when(F.col("on_holiday"), amount).otherwise(nought)).alias("holiday_sum"),
+    )

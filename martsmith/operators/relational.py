@@ -116,13 +116,11 @@ def effective_date_join(
     valid_from: str = "effective_from_date",
     valid_to: str = "effective_to_date",
     columns: Sequence[str] = (),
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left join each fact to the dimension versions valid on its date ``at``.
 
     ``on`` pairs fact and dimension key columns. Both range ends are inclusive and a
-    NULL end never matches; overlapping versions give one row each. With
-    ``broadcast_rows`` the dimension is broadcast when it has at most that many rows.
+    NULL end never matches; overlapping versions give one row each.
     """
     dim = dimension.select(
         *[F.col(d).alias(f"__dim_{d}") for _, d in on],
@@ -130,8 +128,6 @@ def effective_date_join(
         F.col(valid_to).alias("__dim_to"),
         *columns,
     )
-    if broadcast_rows is not None:
-        dim = dim
     condition: Column = valid_on(F.col(at), F.col("__dim_from"), F.col("__dim_to"))
     for f, d in on:
         condition = condition & (F.col(f) == F.col(f"__dim_{d}"))

@@ -43,9 +43,15 @@ LEFT JOIN (
 """
 
 
+def repair_sequence_sql(balances: str) -> str:
+    """SQL of both repairs over the relation ``balances``, openings first."""
+    openings = repair_sql(balances, "account_in_sum", "account_out_sum", -1)
+    return repair_sql(f"({openings})", "account_out_sum", "account_in_sum", 1)
+
+
 OPENING_BALANCE_REPAIR_SQL = repair_sql("account_balances", "account_in_sum", "account_out_sum", -1)
 CLOSING_BALANCE_REPAIR_SQL = repair_sql("account_balances", "account_out_sum", "account_in_sum", 1)
-BALANCE_REPAIR_SEQUENCE_SQL = repair_sql(f"({OPENING_BALANCE_REPAIR_SQL})", "account_out_sum", "account_in_sum", 1)
+BALANCE_REPAIR_SEQUENCE_SQL = repair_sequence_sql("account_balances")
 
 
 def opening_balance_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +174,7 @@ SELECT *, unnest(CASE WHEN len(valid) > 0 THEN valid ELSE [NULL] END).currency_n
 """
 TURNOVER_OF_BALANCES_SQL = f"""
 SELECT account_rk, ifnull(valid_name, '-1') AS currency_name, department_rk, effective_date, account_in_sum, account_out_sum
-FROM ({NAMED_BALANCES_SQL}) named WHERE account_in_sum + account_out_sum IS NOT NULL
+FROM ({NAMED_BALANCES_SQL}) named WHERE account_in_sum IS NOT NULL AND account_out_sum IS NOT NULL
 """
 BALANCE_TURNOVER_MART_SQL = TURNOVER_OF_BALANCES_SQL.format(balances="account_balances")
 
@@ -309,3 +315,60 @@ def approx_balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     balances, accounts = _tables(spark, folder, "account_balances", "accounts")
     return marts.closing_quantiles(balances, accounts)
+
+
+def account_monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statements per account: opening, money in, money out, closing, and what stays unexplained.
+
+    Each day counts as it was loaded last, after both repairs.
+    """
+    (balances,) = _tables(spark, folder, "account_balances")
+    return ops.monthly_turnover(ops.repair_balances(ops.latest_day_rows(balances)))
+
+
+LATEST_DAY_ROWS_SQL = """
+SELECT * FROM account_balances WHERE account_rk IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_rk, effective_date ORDER BY processed_dttm DESC,
+                           account_out_sum DESC NULLS LAST, account_in_sum DESC NULLS LAST) = 1
+"""
+
+
+ACCOUNT_MONTHLY_TURNOVER_SQL = f"""
+WITH latest AS MATERIALIZED ({LATEST_DAY_ROWS_SQL}),
+complete AS MATERIALIZED (SELECT *, date_trunc('month', effective_date)::DATE AS month FROM ({repair_sequence_sql("latest")})
+             WHERE account_in_sum IS NOT NULL AND account_out_sum IS NOT NULL),
+bounds AS (SELECT account_rk, month, MIN(effective_date) AS first_day, MAX(effective_date) AS last_day, COUNT(*) AS days,
+                  SUM(account_out_sum - account_in_sum) FILTER (account_out_sum > account_in_sum) AS inflow,
+                  SUM(account_in_sum - account_out_sum) FILTER (account_out_sum < account_in_sum) AS outflow
+           FROM complete GROUP BY account_rk, month)
+SELECT b.account_rk, b.month, b.days, f.account_in_sum AS opening_sum, ifnull(inflow, 0) AS inflow_sum,
+       ifnull(outflow, 0) AS outflow_sum, l.account_out_sum AS closing_sum,
+       l.account_out_sum - f.account_in_sum - ifnull(inflow, 0) + ifnull(outflow, 0) AS unexplained_sum
+FROM bounds b
+JOIN complete f ON f.account_rk = b.account_rk AND f.effective_date = b.first_day
+JOIN complete l ON l.account_rk = b.account_rk AND l.effective_date = b.last_day
+"""
+
+
+def month_end_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How far month-end balances changed after they were first reported, five days after the month's end."""
+    balances, accounts = _tables(spark, folder, "account_balances", "accounts")
+    return ops.month_end_restatements(balances, accounts, delay_days=5)
+
+
+MONTH_END_RESTATEMENTS_SQL = """
+WITH ends AS (SELECT * FROM account_balances WHERE account_rk IS NOT NULL AND effective_date = last_day(effective_date)),
+ranked AS (SELECT *, processed_dttm < effective_date + INTERVAL 6 DAY AS in_time,
+                  row_number() OVER w AS place, row_number() OVER (PARTITION BY account_rk, effective_date,
+                      processed_dttm < effective_date + INTERVAL 6 DAY ORDER BY processed_dttm DESC,
+                      account_out_sum DESC NULLS LAST, account_in_sum DESC NULLS LAST) AS place_in_time
+           FROM ends WINDOW w AS (PARTITION BY account_rk, effective_date ORDER BY processed_dttm DESC,
+                      account_out_sum DESC NULLS LAST, account_in_sum DESC NULLS LAST)),
+current AS (SELECT account_rk, effective_date, account_out_sum AS now FROM ranked WHERE place = 1),
+reported AS (SELECT account_rk, effective_date, account_out_sum AS told FROM ranked WHERE in_time AND place_in_time = 1),
+homes AS (SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY account_rk ORDER BY department_rk NULLS LAST, currency_cd NULLS LAST) = 1)
+SELECT c.effective_date AS month_end, h.department_rk, h.currency_cd, COUNT(*) AS accounts, ifnull(SUM(told), 0) AS reported_sum,
+       ifnull(SUM(now), 0) AS current_sum, COUNT(*) FILTER (now IS DISTINCT FROM told) AS restated_accounts
+FROM current c LEFT JOIN reported r USING (account_rk, effective_date) LEFT JOIN homes h ON h.account_rk = c.account_rk
+GROUP BY 1, 2, 3
+"""

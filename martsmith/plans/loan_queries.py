@@ -238,3 +238,32 @@ def deal_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEAL_VERSION_GAPS_SQL = uncovered_runs_sql("deal_versions", "deal_rk")
+
+
+# First and last month end of the holiday exposure report.
+EXPOSURE_MONTH_ENDS = ("2020-03-31", "2024-12-31")
+
+
+def loan_holiday_exposure_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals and their amount per department and month end, in all and on a repayment holiday."""
+    deals, holidays = _tables(spark, folder, "deal_versions", "loan_holidays")
+    return marts.holiday_exposure(deals, holidays, *EXPOSURE_MONTH_ENDS)
+
+
+LOAN_HOLIDAY_EXPOSURE_BY_MONTH_SQL = f"""
+WITH month_ends AS (
+    SELECT last_day(m::DATE) AS day
+    FROM generate_series(DATE '{EXPOSURE_MONTH_ENDS[0][:8]}01', DATE '{EXPOSURE_MONTH_ENDS[1]}', INTERVAL 1 MONTH) t(m)),
+valid AS (
+    SELECT day, v.* FROM deal_versions v JOIN month_ends ON day BETWEEN effective_from_date AND effective_to_date
+    WHERE deal_rk IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY deal_rk, day ORDER BY effective_from_date DESC, processed_dttm DESC,
+                               deal_sum DESC NULLS LAST, department_rk DESC NULLS LAST) = 1),
+marked AS (
+    SELECT *, EXISTS (SELECT 1 FROM loan_holidays h WHERE h.deal_rk = valid.deal_rk AND h.loan_holiday_start_date <= day
+                      AND (h.loan_holiday_fact_finish_date IS NULL OR h.loan_holiday_fact_finish_date > day)) AS paused
+    FROM valid)
+SELECT day AS month_end, department_rk, COUNT(*) AS deals, ifnull(SUM(deal_sum), 0) AS total_sum,
+       COUNT(*) FILTER (paused) AS holiday_deals, ifnull(SUM(deal_sum) FILTER (paused), 0) AS holiday_sum
+FROM marked GROUP BY day, department_rk
+"""

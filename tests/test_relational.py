@@ -29,7 +29,7 @@ def test_effective_date_join_matches_the_mart_join(spark):
     t = read_tables(spark, data_dir("sf0.01"), "account_balances", "accounts", "currency_dict")
     paired = marts.balances_with_accounts(t["account_balances"], t["accounts"])
     generic = relational.effective_date_join(
-        paired, t["currency_dict"], [("currency_cd", "currency_cd")], "effective_date", columns=["currency_name"], broadcast_rows=1000
+        paired, t["currency_dict"], [("currency_cd", "currency_cd")], "effective_date", columns=["currency_name"]
     )
     assert rows(generic) == rows(marts.currency_at_date(paired, t["currency_dict"]))
 

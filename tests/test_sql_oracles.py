@@ -25,6 +25,8 @@ CASES = {
     "currency_dict_overlaps": (bq.currency_dict_overlaps, bq.CURRENCY_DICT_OVERLAPS_SQL),
     "client_version_gaps": (cq.client_version_gaps, cq.CLIENT_VERSION_GAPS_SQL),
     "balance_duplicate_keys": (bq.balance_duplicate_keys, bq.BALANCE_DUPLICATE_KEYS_SQL),
+    "account_monthly_turnover": (bq.account_monthly_turnover, bq.ACCOUNT_MONTHLY_TURNOVER_SQL),
+    "month_end_restatements": (bq.month_end_restatements, bq.MONTH_END_RESTATEMENTS_SQL),
     "balance_turnover_mart": (bq.balance_turnover_mart, bq.BALANCE_TURNOVER_MART_SQL),
     "balance_currency_at_date": (bq.balance_currency_at_date, bq.BALANCE_CURRENCY_AT_DATE_SQL),
     "department_daily_balance_totals": (bq.department_daily_balance_totals, bq.DEPARTMENT_DAILY_BALANCE_TOTALS_SQL),
@@ -38,6 +40,7 @@ CASES = {
     "client_versions_valid_on_date": (cq.client_versions_valid_on_date, cq.CLIENT_VERSIONS_VALID_ON_DATE_SQL),
     "loan_holiday_mart": (lq.loan_holiday_mart, lq.LOAN_HOLIDAY_MART_SQL),
     "loan_holiday_mart_point_in_time": (lq.loan_holiday_mart_point_in_time, lq.LOAN_HOLIDAY_MART_POINT_IN_TIME_SQL),
+    "loan_holiday_exposure_by_month": (lq.loan_holiday_exposure_by_month, lq.LOAN_HOLIDAY_EXPOSURE_BY_MONTH_SQL),
     "loan_mart_fanout_by_deal": (lq.loan_mart_fanout_by_deal, lq.LOAN_MART_FANOUT_BY_DEAL_SQL),
     "deal_version_overlaps": (lq.deal_version_overlaps, lq.DEAL_VERSION_OVERLAPS_SQL),
     "deal_version_gaps": (lq.deal_version_gaps, lq.DEAL_VERSION_GAPS_SQL),
