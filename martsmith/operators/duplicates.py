@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.sequence import sequence_number
@@ -94,3 +94,32 @@ def version_variants(df: DataFrame, keys: Sequence[str], compare: Sequence[str])
         .filter(F.col("duplicate_count") > 1)
         .withColumn("conflicting", F.col("variant_count") > 1)
     )
+
+
+def unbroken_timeline(
+    df: DataFrame,
+    entity_key: str,
+    valid_from: str = "effective_from_date",
+    valid_to: str = "effective_to_date",
+    open_end: str = "2999-12-31",
+    changed_flag: str | None = None,
+) -> DataFrame:
+    """One version for each day of an entity's history: no repeats, overlaps or gaps.
+
+    Of each entity's versions that start on one day, the one :func:`dedup_keep_latest` keeps
+    stays. It holds until the next one starts; the last keeps its end, or gets ``open_end`` if
+    that is NULL or before its start. Rows without an entity or a start are left out. Applying
+    it again changes nothing. ``changed_flag`` names an optional column that marks changed ends.
+
+    After the first step an entity has one row a day at most, so the window that looks ahead
+    never holds more than the calendar does, however often rows were repeated.
+    """
+    dated = df.filter(F.col(entity_key).isNotNull() & F.col(valid_from).isNotNull())
+    kept = dedup_keep_latest(dated, [entity_key, valid_from], valid_to)
+    following = F.lead(valid_from).over(Window.partitionBy(entity_key).orderBy(valid_from))
+    own_end = F.when(F.col(valid_to) >= F.col(valid_from), F.col(valid_to)).otherwise(F.lit(open_end).cast("date"))
+    end = F.coalesce(F.date_add(following, -1), own_end)
+    closed = kept.withColumn("__end", end)
+    if changed_flag:
+        closed = closed.withColumn(changed_flag, ~F.col("__end").eqNullSafe(F.col(valid_to)))
+    return closed.withColumn(valid_to, F.col("__end")).drop("__end")

@@ -183,6 +183,26 @@ def load_strategy(source: DataFrame, mart: DataFrame, keys: list[str] = DEAL_VER
     global aggregate, so no join of one-row results is needed.
     """
     missing = loan_mart_missing_rows(source, mart, keys).select(F.lit(0).alias("__t"), F.lit(1).alias("__m"))
+    return _strategy_of(missing, mart, threshold)
+
+
+def load_strategy_from_keys(
+    deals: DataFrame, holidays: DataFrame, products: DataFrame, mart: DataFrame, threshold: float = 0.3
+) -> DataFrame:
+    """:func:`load_strategy` for the loan-holiday mart without building it.
+
+    Only deals that the mart lacks are looked at, and the rows each would make are counted from
+    the number of its holidays and product versions.
+    """
+    absent = deals.select("product_rk", *DEAL_VERSION_KEY).join(mart.select(*DEAL_VERSION_KEY), DEAL_VERSION_KEY, "left_anti")
+    versions = products.groupBy("product_rk").agg(F.count(F.lit(1)).alias("__p"))
+    pauses = holidays.groupBy("deal_rk").agg(F.count(F.lit(1)).alias("__h"))
+    rows = F.coalesce(F.col("__p"), F.lit(1)) * F.coalesce(F.col("__h"), F.lit(1))
+    missing = absent.join(versions, "product_rk", "left").join(pauses, "deal_rk", "left").select(F.lit(0).alias("__t"), rows.alias("__m"))
+    return _strategy_of(missing, mart, threshold)
+
+
+def _strategy_of(missing: DataFrame, mart: DataFrame, threshold: float) -> DataFrame:
     present = mart.select(F.lit(1).alias("__t"), F.lit(0).alias("__m"))
     counts = missing.unionByName(present).agg(
         F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("total_rows"),

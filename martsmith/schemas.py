@@ -48,19 +48,42 @@ HOLIDAY_COLUMNS = [
     "loan_holiday_fact_finish_date", "loan_holiday_finish_flg", "loan_holiday_last_possible_date",
 ]
 
-# Output columns of the loan-holiday mart, in mart order.
-LOAN_MART_COLUMNS = [
-    "deal_rk", "effective_from_date", "effective_to_date", "agreement_rk", "client_rk",
-    "department_rk", "product_rk", "product_name", "deal_type_cd", "deal_start_date", "deal_name",
-    "deal_number", "deal_sum", *HOLIDAY_COLUMNS,
-]
+# The loan-holiday mart, in mart order.
+LOAN_MART_SCHEMA = T.StructType([
+    T.StructField("deal_rk", T.LongType()),
+    T.StructField("effective_from_date", T.DateType()),
+    T.StructField("effective_to_date", T.DateType()),
+    T.StructField("agreement_rk", T.LongType()),
+    T.StructField("client_rk", T.LongType()),
+    T.StructField("department_rk", T.LongType()),
+    T.StructField("product_rk", T.LongType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("deal_type_cd", T.StringType()),
+    T.StructField("deal_start_date", T.DateType()),
+    T.StructField("deal_name", T.StringType()),
+    T.StructField("deal_number", T.StringType()),
+    T.StructField("deal_sum", MONEY),
+    T.StructField("loan_holiday_type_cd", T.StringType()),
+    T.StructField("loan_holiday_start_date", T.DateType()),
+    T.StructField("loan_holiday_finish_date", T.DateType()),
+    T.StructField("loan_holiday_fact_finish_date", T.DateType()),
+    T.StructField("loan_holiday_finish_flg", T.BooleanType()),
+    T.StructField("loan_holiday_last_possible_date", T.DateType()),
+])
+LOAN_MART_COLUMNS = LOAN_MART_SCHEMA.fieldNames()
 
 BALANCE_COLUMNS = ["account_rk", "effective_date", "account_in_sum", "account_out_sum", "processed_dttm"]
 
-# Output columns of the balance turnover mart, in mart order.
-TURNOVER_MART_COLUMNS = [
-    "account_rk", "currency_name", "department_rk", "effective_date", "account_in_sum", "account_out_sum",
-]
+# The balance turnover mart, in mart order.
+TURNOVER_MART_SCHEMA = T.StructType([
+    T.StructField("account_rk", T.LongType()),
+    T.StructField("currency_name", T.StringType()),
+    T.StructField("department_rk", T.LongType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("account_in_sum", MONEY),
+    T.StructField("account_out_sum", MONEY),
+])
+TURNOVER_MART_COLUMNS = TURNOVER_MART_SCHEMA.fieldNames()
 
 BALANCE_KEY = ["account_rk", "effective_date"]
 CLIENT_VERSION_KEY = ["client_rk", "effective_from_date"]

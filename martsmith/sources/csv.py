@@ -10,6 +10,10 @@ One distributed text scan inspects all files at once: per file it tells whether
 line is valid UTF-8 and what the header line is. Only this per-file summary reaches
 the driver. Files are then read in groups of equal encoding and header, so columns
 are always matched by name, never by position, and the groups are unioned by name.
+
+The same scan tells whether a quoted value spans lines anywhere in a file: then some line has
+an odd number of quotes. Only such a file must be parsed by one task; all others are split
+like any large text file.
 """
 
 from __future__ import annotations
@@ -30,7 +34,13 @@ WINDOWS_1251_HIGH = bytes(range(0x80, 0x100)).decode("cp1251", errors="replace")
 LATIN_1_HIGH = bytes(range(0x80, 0x100)).decode("latin-1")
 
 # Cell values that mean "no value".
-NULL_TOKENS = ("", "NA", "NULL", "NaN")
+NULL_WORDS = ("", "NA", "NULL", "NaN")
+# The longer list that data-frame readers commonly take for missing values.
+ALL_NULL_WORDS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#N/A", "#N/A N/A", "#NA",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 BOM = "\ufeff"
 
@@ -49,15 +59,17 @@ def encode_windows_1251(column: Column) -> Column:
 
 
 def clean_name(column: Column) -> Column:
-    """A header name without byte order mark, surrounding spaces or quotes."""
-    return F.regexp_replace(F.trim(F.regexp_replace(column, BOM, "")), r'^"(.*)"$', "$1")
+    """A header name without byte order mark, surrounding spaces or quotes; doubled quotes become one."""
+    name = F.trim(F.regexp_replace(column, BOM, ""))
+    return F.when(name.rlike('^".*"$'), F.regexp_replace(F.regexp_replace(name, '^"|"$', ""), '""', '"')).otherwise(name)
 
 
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file: ``file_path, file_name, encoding, header``.
+    """One row per file: ``file_path, file_name, encoding, spans_lines, header``.
 
-    ``encoding`` is ``'utf-8'`` when every line is valid UTF-8, else
-    ``'windows-1251'``; ``header`` is the list of cleaned column names.
+    ``encoding`` is ``'utf-8'`` when every line is valid UTF-8, else ``'windows-1251'``;
+    ``spans_lines`` tells whether a quoted value may hold a line break; ``header`` is the list
+    of cleaned column names.
     """
     lines = spark.read.text(list(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -67,12 +79,13 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     per_file = lines.groupBy("file_path", "file_name").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("__utf8"),
+        F.bool_or(F.length(F.translate("value", '"', "")) % 2 != F.length("value") % 2).alias("spans_lines"),
         F.min_by("value", "__at").alias("__first"),
     )
     encoding = F.when(F.col("__utf8"), F.lit("utf-8")).otherwise(F.lit("windows-1251"))
     first_line = F.when(F.col("__utf8"), F.col("__first")).otherwise(decode_windows_1251(F.col("__first")))
     return per_file.select(
-        "file_path", "file_name", encoding.alias("encoding"),
+        "file_path", "file_name", encoding.alias("encoding"), "spans_lines",
         F.transform(F.split(first_line, HEADER_COMMA), clean_name).alias("header"),
     )
 
@@ -94,14 +107,15 @@ def header_report(files: DataFrame, required: Sequence[str]) -> DataFrame:
 def _groups(summary: list[dict]) -> dict[tuple, list[str]]:
     groups: dict[tuple, list[str]] = {}
     for s in summary:
-        groups.setdefault((s["encoding"], tuple(s["header"])), []).append(s["file_path"])
+        groups.setdefault((s["encoding"], s["spans_lines"], tuple(s["header"])), []).append(s["file_path"])
     return groups
 
 
-def _read_group(spark: SparkSession, encoding: str, header: tuple, files: list[str]) -> DataFrame:
+def _read_group(spark: SparkSession, encoding: str, spans_lines: bool, header: tuple, files: list[str]) -> DataFrame:
     raw = (
-        spark.read.options(header=True, multiLine=True, escape='"', quote='"', mode="FAILFAST")
+        spark.read.options(header=True, multiLine=spans_lines, escape='"', quote='"', mode="FAILFAST")
         .option("encoding", "UTF-8" if encoding == "utf-8" else "ISO-8859-1")
+        .schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))]))
         .csv(files)
     )
     decode = (lambda c: c) if encoding == "utf-8" else decode_windows_1251
@@ -109,6 +123,7 @@ def _read_group(spark: SparkSession, encoding: str, header: tuple, files: list[s
         *[decode(F.col(f"`{c}`")).alias(name) for c, name in zip(raw.columns, header, strict=True)],
         F.col("_metadata.file_name").alias("__file"),
         F.col("_metadata.file_path").alias("__path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("__line"),
     )
 
 
@@ -119,8 +134,8 @@ def file_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     summary = [r.asDict() for r in inspect_files(spark, paths).collect()]
     counts = None
-    for (encoding, header), files in sorted(_groups(summary).items()):
-        part = _read_group(spark, encoding, header, files).groupBy("__path").agg(F.count(F.lit(1)).alias("data_rows"))
+    for group, files in sorted(_groups(summary).items()):
+        part = _read_group(spark, *group, files).groupBy("__path").agg(F.count(F.lit(1)).alias("data_rows"))
         counts = part if counts is None else counts.unionByName(part)
     files_df = spark.createDataFrame(
         [(s["file_path"], s["file_name"], s["encoding"]) for s in summary], "__path string, file_name string, encoding string"
@@ -131,41 +146,64 @@ def file_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _typed(column: str, data_type: T.DataType) -> Column:
-    value = F.when(~F.col(column).isin(*NULL_TOKENS), F.col(column))
-    return value if isinstance(data_type, T.StringType) else value.cast(data_type)
+def _value(column: str, null_words: Sequence[str]) -> Column:
+    return F.when(~F.col(column).isin(*null_words), F.col(column))
+
 
+def _parsed(value: Column, data_type: T.DataType) -> Column:
+    """The text as ``data_type``, or NULL if it is no number or existing ISO date."""
+    if isinstance(data_type, T.StringType):
+        return value
+    parsed = value.try_cast(data_type)
+    return F.when(value.rlike(ISO_DATE), parsed) if isinstance(data_type, T.DateType) else parsed
 
-def read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> tuple[DataFrame, list[dict]]:
-    """Read CSV files by column name into ``schema``, adding their load order.
 
-    Returns the rows, with ``__file`` and ``__line`` giving file order, and the per-file
-    summary. Raises before reading any data if a file lacks a required column.
-    ``multiLine`` is on so that quoted values may span lines; each file is then read
-    by one task, and many files still read in parallel.
+def read_cells(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, null_words: Sequence[str] = NULL_WORDS
+) -> tuple[DataFrame, list[dict]]:
+    """Read CSV files by column name, marking the cells that their column's type can't hold.
+
+    Returns the rows and the per-file summary. A row has the columns of ``schema`` (NULL where
+    a cell is unreadable), ``__file`` and ``__line``, which give the order in the file,
+    ``__unreadable`` (column_name and raw_value of each bad cell) and, if there are any,
+    ``__cells``, the exact text of all its cells. ``null_words`` are the cells that mean NULL.
+    Raises before reading any data if a file lacks a required column.
     """
-    required = schema.fieldNames()
-    summary = [r.asDict() for r in header_report(inspect_files(spark, paths), required).collect()]
+    summary = [r.asDict() for r in header_report(inspect_files(spark, paths), schema.fieldNames()).collect()]
     failed = [s for s in summary if not s["ok"]]
     if failed:
         details = "; ".join(f"{s['file_name']}: missing {s['missing_columns']}" for s in failed)
         raise ValueError(f"CSV files lack required columns: {details}")
-    parts = []
-    for (encoding, header), files in sorted(_groups(summary).items()):
-        raw = _read_group(spark, encoding, header, files)
-        parts.append(
-            raw.select(
-                *[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields],
-                "__file",
-                F.monotonically_increasing_id().alias("__line"),
-            )
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = None
+    for group, files in sorted(_groups(summary).items()):
+        part = _read_group(spark, *group, files).select(*schema.fieldNames(), "__file", "__line")
+        rows = part if rows is None else rows.unionByName(part)
     for s in summary:
         log.info("CSV %s read as %s", s["file_name"], s["encoding"])
-    return rows, summary
+    typed = {f.name: _parsed(_value(f.name, null_words), f.dataType) for f in schema.fields}
+    bad = F.filter(
+        F.array(*[
+            F.when(_value(f.name, null_words).isNotNull() & typed[f.name].isNull(),
+                   F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("raw_value")))
+            for f in schema.fields
+        ]),
+        lambda cell: cell.isNotNull(),
+    )
+    cells = F.when(F.size(bad) > 0, F.struct(*schema.fieldNames()))
+    return rows.select(
+        *[typed[f.name].alias(f.name) for f in schema.fields], "__file", "__line",
+        bad.alias("__unreadable"), cells.alias("__cells"),
+    ), summary
+
+
+def read_files(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, null_words: Sequence[str] = NULL_WORDS
+) -> tuple[DataFrame, list[dict]]:
+    """Like :func:`read_cells` for files that must be readable throughout: a bad cell ends the query."""
+    rows, summary = read_cells(spark, paths, schema, null_words)
+    message = F.concat(F.lit("unreadable cells in "), F.col("__file"), F.lit(": "), F.to_json("__unreadable"))
+    readable = F.when(F.size("__unreadable") > 0, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return rows.filter(readable).drop("__unreadable", "__cells"), summary
 
 
 def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

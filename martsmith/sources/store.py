@@ -5,14 +5,17 @@ same query reads destroys it. Each replacement is therefore written to a new fol
 and the catalog table is then pointed at it with ``ALTER TABLE ... SET LOCATION``.
 Until the switch the old version stays the table's contents, so a failed write leaves
 the table readable. Appends add files to the current version and never rewrite
-existing ones.
+existing ones. Counts that a job reports are taken by the write itself, so no data is read
+again for them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import types as T
 
 
 class TableStore:
@@ -22,6 +25,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"martsmith_{uuid.uuid4().hex[:12]}"
+        # The folders this object made, and the table each was made for.
+        self._written: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def name(self, table: str) -> str:
@@ -53,12 +58,29 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def stage(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as a candidate version of ``table`` without switching to it."""
+    def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
+        """The table, or no rows of ``schema`` if it was never stored."""
+        return self.read(table) if self.exists(table) else self.spark.createDataFrame([], schema)
+
+    def _write(self, df: DataFrame, path: str, mode: str, counts: Mapping[str, Column]) -> dict[str, int]:
+        """Write ``df`` without the columns that only ``counts`` needs (named with two underscores)."""
+        observed = Observation() if counts else None
+        if observed:
+            df = df.observe(observed, *[column.alias(name) for name, column in counts.items()])
+        df.select(*[c for c in df.columns if not c.startswith("__")]).write.mode(mode).parquet(path)
+        return dict(observed.get) if observed else {}
+
+    def _new_version(self, table: str) -> str:
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        self._written[path] = table
         return path
 
+    def keep(self, df: DataFrame, name: str = "intermediate") -> DataFrame:
+        """Write an intermediate result and read it back; :meth:`remove_superseded` deletes it."""
+        path = self._new_version(name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def switch(self, table: str, path: str) -> None:
         """Make a staged version the contents of ``table``."""
         if self.exists(table) and self.read(table).schema == self.spark.read.parquet(path).schema:
@@ -67,24 +89,43 @@ class TableStore:
         else:
             self.register(table, path)
 
-    def replace(self, table: str, df: DataFrame) -> str:
+    def replace(self, table: str, df: DataFrame, counts: Mapping[str, Column] = {}) -> dict[str, int]:
         """Write ``df`` as the new contents of ``table`` and switch the table to it.
 
         The data is written completely before the catalog changes, so ``df`` may read
-        the table it replaces.
+        the table it replaces. ``counts`` names aggregates over the rows written, whose values
+        are returned. Columns of ``df`` that begin with two underscores serve them only and
+        are not stored.
         """
-        path = self.stage(table, df)
+        path = self._new_version(table)
+        found = self._write(df, path, "errorifexists", counts)
         self.switch(table, path)
-        return path
+        return found
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to ``table`` without rewriting the rows already stored."""
+    def append(self, table: str, df: DataFrame, counts: Mapping[str, Column] = {}) -> dict[str, int]:
+        """Add rows to ``table`` without rewriting the rows already stored; ``counts`` as in :meth:`replace`."""
         if not self.exists(table):
-            self.replace(table, df)
-            return
+            return self.replace(table, df, counts)
         if not self._owned(table):
             # The table still points at data this store did not write; copy it first so
             # the append never touches a location it was only given to read.
             self.replace(table, self.read(table))
-        df.select(*self.read(table).columns).write.mode("append").parquet(self.location(table))
+        extra = [c for c in df.columns if c.startswith("__")]
+        found = self._write(df.select(*self.read(table).columns, *extra), self.location(table), "append", counts)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        return found
+
+    def remove_superseded(self) -> int:
+        """Delete what this object wrote and no table shows any more; returns the number of versions.
+
+        Only folders that this object made itself are deleted. Call it when no query that reads
+        an earlier version is still running.
+        """
+        tables = {table for table in self._written.values() if self.exists(table)}
+        current = {self._qualified(self.location(table)) for table in tables}
+        old = [path for path in self._written if self._qualified(path) not in current]
+        for path in old:
+            hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+            del self._written[path]
+        return len(old)
