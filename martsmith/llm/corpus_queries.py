@@ -21,6 +21,7 @@ from martsmith.llm import (
     token_counts,
     toxicity,
     url_rules,
+    warc,
 )
 from martsmith.sources.tables import new_work_folder, read_table
 
@@ -152,3 +153,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to web archives, each payload once, and read back from them."""
+    pages = read_table(spark, folder, "pages")
+    index = warc.write_bundles(warc.mark_revisits(pages, "page_id", "html"), new_work_folder(spark, "warc"))
+    # Digest and length of a stored payload are taken from what was read; a revisit states those of the full one.
+    digest, size = F.sha2("payload", 256), F.octet_length("payload").cast("long")
+    return warc.read_bundles(index).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.coalesce(size, "payload_bytes").alias("payload_bytes"),
+        F.coalesce(digest, "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
