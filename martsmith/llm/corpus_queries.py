@@ -18,6 +18,7 @@ from martsmith.llm import (
     ngram_join,
     sanitise,
     slots,
+    token_alignment,
     token_counts,
     toxicity,
     url_rules,
@@ -28,6 +29,7 @@ from martsmith.sources.tables import new_work_folder, read_table
 SHARDS = 16
 CONTEXT_TOKENS = 4096
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 CONTAMINATED_SHARE = 0.05
 TOXIC_SCORE = 0.7
 # Explicit URL rules: a host and the begin of a path, and what they decide.
@@ -168,3 +170,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def document_token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in two vocabularies correspond, compared with the whole corpus."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, folder, "documents")
+    aligned = token_alignment.align_tokens(docs, os.path.join(tokenizers, BYTE_LEVEL_FILE), os.path.join(tokenizers, TOKENIZER_FILE))
+    return token_alignment.score_alignments(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
