@@ -13,14 +13,15 @@ say so. Texts are then aligned piece by piece, and a piece that was seen before
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import pathlib
 import re
 from array import array
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, compress
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ from martsmith.llm.arrow_text import slices
 from martsmith.sources.tables import new_work_folder
 
 # Pieces that a task remembers; beyond that it starts anew, so its memory stays bounded.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 200_000
+# Pieces given to the tokenizers at once; what these return is the largest object in a task.
+PIECES_AT_ONCE = 8_192
 SPACE = "▁"
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -46,6 +49,61 @@ def byte_of_character() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(moved)}
 
 
+def _flat(rows: Iterable[Sequence[int]], sizes: np.ndarray) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), np.int64, int(sizes.sum()))
+
+
+def _inside(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places from each begin on, as many as its size says."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Vocabulary:
+    """The bytes of each token, end to end, and its number as text after each separator."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(token) for token in tokens], dtype=np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.after = {mark: np.array([f"{mark}{number}" for number in range(len(tokens))], dtype=object) for mark in (",", ";", "|")}
+
+    def spelled(self, ids: np.ndarray) -> np.ndarray:
+        return self.data[_inside(self.begins[ids], self.sizes[ids])]
+
+
+class Tokens:
+    """The tokens of many pieces of text, end to end: their ids, their pieces and where they end."""
+
+    def __init__(self, vocabulary: Vocabulary, ids: list[list[int]], span_ends: Iterable[Sequence[int]]):
+        self.vocabulary = vocabulary
+        self.counts = np.array([len(row) for row in ids], dtype=np.int64)
+        self.ids = _flat(ids, self.counts)
+        self.piece = np.repeat(np.arange(len(ids)), self.counts)
+        self.spans = _flat(span_ends, self.counts)
+
+    def keep(self, pieces: np.ndarray) -> None:
+        kept = pieces[self.piece]
+        self.ids, self.piece, self.spans = self.ids[kept], self.piece[kept], self.spans[kept]
+        self.counts = np.where(pieces, self.counts, 0)
+
+    def bytes_of_pieces(self) -> np.ndarray:
+        sizes = self.vocabulary.sizes[self.ids]
+        return np.bincount(self.piece, weights=sizes, minlength=len(self.counts)).astype(np.int64)
+
+    def ends(self, characters: np.ndarray, first_character: np.ndarray) -> np.ndarray:
+        """The byte after each token.
+
+        ``characters`` are the bytes where characters begin. A span's end is taken where its
+        length is that of the token's bytes. Elsewhere the token shares a character with others,
+        and its own bytes tell where it ends inside.
+        """
+        ends = characters[first_character[self.piece] + self.spans]
+        sizes = self.vocabulary.sizes[self.ids]
+        shared = np.diff(ends, prepend=0) != sizes
+        ends[shared] = np.cumsum(sizes)[shared]
+        return ends
+
+
 class Aligner:
     """Aligns texts between a byte-level tokenizer (a) and a sentencepiece model (b)."""
 
@@ -59,15 +117,14 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         characters = byte_of_character()
-        self.a_bytes = {
-            number: bytes(characters[c] for c in entry) if all(c in characters for c in entry) else entry.encode()
-            for entry, number in self.a.get_vocab().items()
-        }
+        entries = [self.a.id_to_token(number) or "" for number in range(max(self.a.get_vocab().values()) + 1)]
         names = [self.b.id_to_piece(number) for number in range(self.b.get_piece_size())]
-        self.b_bytes = {
-            number: bytes([int(name[3:5], 16)]) if self.b.is_byte(number) else name.replace(SPACE, " ").encode()
-            for number, name in enumerate(names)
-        }
+        self.a_vocabulary = Vocabulary(
+            [bytes(characters[c] for c in entry) if all(c in characters for c in entry) else entry.encode() for entry in entries]
+        )
+        self.b_vocabulary = Vocabulary(
+            [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
+        )
         definition = json.loads(byte_level)
         splitter = definition.get("pre_tokenizer") or {}
         self.cut_at_spaces = (
@@ -78,100 +135,112 @@ class Aligner:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.links: dict[tuple[int, int], int] = {}
-        self.groups: list[str | None] = []
-        self.numbers = [array("q") for _ in range(5)]  # of each piece: a, b, groups, and where its links begin and end
-        self.link_of, self.times = array("q"), array("q")
+        self.groups: list[str] = []
+        self.numbers = [array("q") for _ in range(5)]  # of each piece: a, b, groups, its first link and how many it has
+        self.pairs, self.times = array("q"), array("q")  # of each link
 
     def learn(self, pieces: list[str]) -> None:
-        """Align pieces of text that are not known yet."""
-        encoded = self.a.encode_batch([" " + piece for piece in pieces], add_special_tokens=False)
+        """Align pieces of text that are not known yet. One that its tokens do not spell has no groups."""
+        texts = [" " + piece for piece in pieces]
+        encoded = self.a.encode_batch(texts, add_special_tokens=False)
         spans = self.b.encode(pieces, return_type="offset_mapping", num_threads=1)
-        for piece, a, b in zip(pieces, encoded, spans, strict=True):
-            self.known[piece] = len(self.groups)
-            text = " " + piece
-            a_ids, b_ids = a.ids, b["ids"]
-            a_ends = _byte_ends(text, [end for _, end in a.offsets], [self.a_bytes[i] for i in a_ids])
-            b_ends = _byte_ends(text, [end + 1 for _, end in b["offsets"]], [self.b_bytes[i] for i in b_ids])
-            found = [] if a_ends is None or b_ends is None else _groups(a_ids, a_ends, b_ids, b_ends)
-            pairs = Counter()
-            for a_group, b_group in found:
-                of_b = Counter(b_group)
-                for a_id, m in Counter(a_group).items():
-                    for b_id, n in of_b.items():
-                        pairs[a_id, b_id] += m * n
-            begin = len(self.link_of)
-            for pair, n in pairs.items():
-                self.link_of.append(self.links.setdefault(pair, len(self.links)))
-                self.times.append(n)
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found) if found else None)
-            for numbers, value in zip(self.numbers, (len(a_ids), len(b_ids), len(found), begin, len(self.link_of)), strict=True):
-                numbers.append(value)
+        a = Tokens(self.a_vocabulary, [e.ids for e in encoded], (map(itemgetter(1), e.offsets) for e in encoded))
+        b = Tokens(self.b_vocabulary, [s["ids"] for s in spans], (map(itemgetter(1), s["offsets"]) for s in spans))
+        b.spans += 1  # the space before the text
+        sizes = np.array([len(text.encode()) for text in texts])
+        exact = (a.bytes_of_pieces() == sizes) & (b.bytes_of_pieces() == sizes)
+        for tokens in (a, b):
+            tokens.keep(exact)
+            data = np.frombuffer("".join(compress(texts, exact)).encode(), np.uint8)
+            wrong = tokens.vocabulary.spelled(tokens.ids) != data
+            exact[np.repeat(np.arange(len(texts)), np.where(exact, sizes, 0))[wrong]] = False
+        a.keep(exact)
+        b.keep(exact)
+        data = np.frombuffer("".join(compress(texts, exact)).encode(), np.uint8)
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        lengths = np.where(exact, [len(text) for text in texts], 0)
+        first_character = np.cumsum(lengths) - lengths
+        a_ends, b_ends = a.ends(characters, first_character), b.ends(characters, first_character)
+        cuts = np.intersect1d(a_ends, b_ends)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        piece_of = np.zeros(len(cuts), dtype=np.int64)
+        piece_of[a_group] = a.piece
+        self._add_groups(a, a_group, b, b_group, piece_of)
+        pairs, times, group = _linked(a.ids, a_group, b.ids, b_group, len(self.b_vocabulary.sizes))
+        links = np.bincount(piece_of[group], minlength=len(texts))
+        begins = len(self.pairs) + np.cumsum(links) - links
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        for numbers, values in zip(self.numbers, (a.counts, b.counts, np.bincount(piece_of, minlength=len(texts)), begins, links), strict=True):
+            numbers.frombytes(values.astype(np.int64).tobytes())
+        self.pairs.frombytes(pairs.astype(np.int64).tobytes())
+        self.times.frombytes(times.astype(np.int64).tobytes())
+
+    def _add_groups(self, a: Tokens, a_group: np.ndarray, b: Tokens, b_group: np.ndarray, piece_of: np.ndarray) -> None:
+        """Write each piece's groups as text: those of a, a bar, those of b, and a semicolon between groups."""
+        words = np.empty(len(a.ids) + len(b.ids), dtype=object)
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        for tokens, group, at, mark in ((a, a_group, place[: len(a.ids)], ";"), (b, b_group, place[len(a.ids) :], "|")):
+            first = np.diff(group, prepend=-1) != 0
+            words[at] = np.where(first, tokens.vocabulary.after[mark][tokens.ids], tokens.vocabulary.after[","][tokens.ids])
+        ends = np.cumsum(a.counts + b.counts).tolist()
+        flat = words.tolist()
+        self.groups += ["".join(flat[begin:end]) for begin, end in zip([0, *ends], ends, strict=False)]
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """For each text: n_a, n_b, n_groups, the groups as text, and links (a, b and how often)."""
         if len(self.known) > KNOWN_PIECES:
             self.forget()
         pieces = [(INNER_SPACE.split(text) if self.cut_at_spaces else [text]) if text else [] for text in texts]
-        new = {piece for row in pieces for piece in row if piece not in self.known}
-        if new:
-            self.learn(list(new))
+        new = list({piece for row in pieces for piece in row}.difference(self.known))
+        for begin in range(0, len(new), PIECES_AT_ONCE):
+            self.learn(new[begin : begin + PIECES_AT_ONCE])
         rows = [[self.known[piece] for piece in row] for row in pieces]
         groups = [[self.groups[i] for i in row] for row in rows]
         # A text with a piece that its tokens do not spell has no tokens.
-        rows = [[] if None in found else row for row, found in zip(rows, groups, strict=True)]
-        joined = [None if None in found or not found else ";".join(found) for found in groups]
-        at = np.fromiter(chain.from_iterable(rows), np.int64)
-        text_of = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-        n_a, n_b, n_groups, begins, ends = (np.frombuffer(numbers, np.int64)[at] if len(at) else at for numbers in self.numbers)
+        rows = [row if all(found) else [] for row, found in zip(rows, groups, strict=True)]
+        joined = ["".join(found)[1:] if found and all(found) else None for found in groups]
+        lengths = np.array([len(row) for row in rows], dtype=np.int64)
+        at, text_of = _flat(rows, lengths), np.repeat(np.arange(len(rows)), lengths)
+        n_a, n_b, n_groups, begins, links = (np.frombuffer(numbers, np.int64)[at] if len(at) else at for numbers in self.numbers)
 
         def total(values: np.ndarray) -> pa.Array:
             return pa.array(np.bincount(text_of, weights=values, minlength=len(rows)).astype(np.int64))
 
-        sizes = ends - begins
-        places = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        link, times = (np.frombuffer(numbers, np.int64)[places] if len(places) else places for numbers in (self.link_of, self.times))
-        keys, where = np.unique(np.repeat(text_of, sizes) * max(1, len(self.links)) + link, return_inverse=True)
+        places = _inside(begins, links)
+        pair, times = (np.frombuffer(numbers, np.int64)[places] if len(places) else places for numbers in (self.pairs, self.times))
+        width = len(self.b_vocabulary.sizes)
+        all_pairs = len(self.a_vocabulary.sizes) * width
+        keys, where = np.unique(np.repeat(text_of, links) * all_pairs + pair, return_inverse=True)
         counts = np.bincount(where, weights=times, minlength=len(keys)).astype(np.int64)
-        ids = np.array(list(self.links), dtype=np.int32).reshape(-1, 2)[keys % max(1, len(self.links))]
-        borders = np.searchsorted(keys, np.arange(len(rows) + 1) * max(1, len(self.links)))
-        links = pa.StructArray.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(counts)], ["a", "b", "times"])
+        pair = keys % all_pairs
+        borders = np.searchsorted(keys, np.arange(len(rows) + 1) * all_pairs)
+        columns = [pa.array((pair // width).astype(np.int32)), pa.array((pair % width).astype(np.int32)), pa.array(counts)]
         return {
             "n_a": total(n_a), "n_b": total(n_b), "n_groups": total(n_groups), "groups": pa.array(joined, pa.string()),
-            "links": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), links),
+            "links": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.StructArray.from_arrays(columns, ["a", "b", "times"])),
         }
 
 
-def _byte_ends(text: str, spans: list[int], tokens: list[bytes]) -> list[int] | None:
-    """Where each token ends, in bytes; None if the tokens do not spell the text.
+def _linked(a_ids: np.ndarray, a_group: np.ndarray, b_ids: np.ndarray, b_group: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of tokens in each group: pair (a times ``width`` plus b), how often it occurs, and the group.
 
-    ``spans`` are the characters after which the tokens end. Where a token's bytes do not reach
-    its span's end, or go beyond it, the token ends inside a character, after its own bytes.
+    Repeated tokens of a group are counted first, so a long row of equal tokens gives one pair.
     """
-    data = text.encode()
-    if b"".join(tokens) != data:
-        return None
-    if len(data) != len(text):
-        after = [0]
-        for character in text:
-            after.append(after[-1] + len(character.encode()))
-        spans = [after[end] for end in spans]
-    ends, at = [], 0
-    for coarse, token in zip(spans, tokens, strict=True):
-        at = coarse if coarse - at == len(token) else at + len(token)
-        ends.append(at)
-    return ends
-
-
-def _groups(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The tokens between common ends."""
-    found, i, j = [], 0, 0
-    a_place = {end: place for place, end in enumerate(a_ends, 1)}
-    for b_place, end in enumerate(b_ends, 1):
-        if end in a_place:
-            found.append((a_ids[i : a_place[end]], b_ids[j:b_place]))
-            i, j = a_place[end], b_place
-    return found
+    a_keys, a_times = np.unique(a_group * (1 << 32) + a_ids, return_counts=True)
+    b_keys, b_times = np.unique(b_group * (1 << 32) + b_ids, return_counts=True)
+    group = a_keys >> 32
+    begins, ends = np.searchsorted(b_keys >> 32, group), np.searchsorted(b_keys >> 32, group, side="right")
+    partner, own = _inside(begins, ends - begins), np.repeat(np.arange(len(a_keys)), ends - begins)
+    pairs = (a_keys[own] & 0xFFFFFFFF) * width + (b_keys[partner] & 0xFFFFFFFF)
+    return pairs, a_times[own] * b_times[partner], group[own]
+
+
+@functools.lru_cache(maxsize=1)
+def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
+    """A worker keeps its aligner from one task to the next, with the pieces it knows."""
+    return Aligner(byte_level, pieces)
 
 
 def align_tokens(
@@ -193,7 +262,7 @@ def align_tokens(
     schema = f"key {key_type}, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<a: int, b: int, times: long>>{groups}"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*models)
+        aligner = _aligner(*models)
         for batch in batches:
             for piece in slices(batch, "text"):
                 found = aligner.align(piece.column("text").to_pylist())
