@@ -32,7 +32,7 @@ from martsmith.llm.arrow_text import slices
 from martsmith.sources.tables import new_work_folder
 
 # Pieces that a task remembers; beyond that it starts anew, so its memory stays bounded.
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 300_000
 # Pieces given to the tokenizers at once; what these return is the largest object in a task.
 PIECES_AT_ONCE = 8_192
 SPACE = "▁"
@@ -193,11 +193,11 @@ class Aligner:
         if len(self.known) > KNOWN_PIECES:
             self.forget()
         pieces = [(INNER_SPACE.split(text) if self.cut_at_spaces else [text]) if text else [] for text in texts]
-        new = list({piece for row in pieces for piece in row}.difference(self.known))
+        new = list(set(chain.from_iterable(pieces)).difference(self.known))
         for begin in range(0, len(new), PIECES_AT_ONCE):
             self.learn(new[begin : begin + PIECES_AT_ONCE])
-        rows = [[self.known[piece] for piece in row] for row in pieces]
-        groups = [[self.groups[i] for i in row] for row in rows]
+        rows = [list(map(self.known.__getitem__, row)) for row in pieces]
+        groups = [list(map(self.groups.__getitem__, row)) for row in rows]
         # A text with a piece that its tokens do not spell has no tokens.
         rows = [row if all(found) else [] for row, found in zip(rows, groups, strict=True)]
         joined = ["".join(found)[1:] if found and all(found) else None for found in groups]
