@@ -125,14 +125,14 @@ def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(runs)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into pieces of about ``SLICE_BYTES`` of text, so that memory stays bounded."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into pieces of about ``size`` bytes of text, so that memory stays bounded."""
     if batch.num_rows == 0:
         return
     _, bounds = text_bytes(batch.column(column))
     begin = 0
     while begin < batch.num_rows:
-        end = int(np.searchsorted(bounds, bounds[begin] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(bounds, bounds[begin] + size, side="right")) - 1
         end = min(max(end, begin + 1), batch.num_rows)
         yield batch.slice(begin, end - begin)
         begin = end

@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 from martsmith.llm.arrow_text import slices
 from martsmith.sources.tables import new_work_folder
 
-# Pieces that a task remembers; beyond that it starts anew, so its memory stays bounded.
-KNOWN_PIECES = 300_000
+# Pieces that a task remembers; beyond that it keeps the half used most, so its memory stays bounded.
+KNOWN_PIECES = 200_000
 # Pieces given to the tokenizers at once; what these return is the largest object in a task.
 PIECES_AT_ONCE = 8_192
+# Bytes of text aligned at once.
+TEXT_BYTES = 1 << 18
 SPACE = "▁"
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -131,13 +133,23 @@ class Aligner:
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not definition.get("normalizer")
             and not any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names)
         )
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         self.numbers = [array("q") for _ in range(5)]  # of each piece: a, b, groups, its first link and how many it has
         self.pairs, self.times = array("q"), array("q")  # of each link
+        self.uses = np.zeros(0, dtype=np.int64)
+
+    def forget(self) -> None:
+        """Keep only the half of the known pieces that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: KNOWN_PIECES // 2])
+        n_a, n_b, n_groups, begins, links = (np.frombuffer(numbers, np.int64)[kept] for numbers in self.numbers)
+        places = _inside(begins, links)
+        self.pairs, self.times = (array("q", np.frombuffer(of_link, np.int64)[places].tobytes()) for of_link in (self.pairs, self.times))
+        self.numbers = [array("q", values.tobytes()) for values in (n_a, n_b, n_groups, np.cumsum(links) - links, links)]
+        names = list(self.known)
+        self.known = {names[old]: new for new, old in enumerate(kept)}
+        self.groups = [self.groups[old] for old in kept]
+        self.uses = np.zeros(len(kept), dtype=np.int64)
 
     def learn(self, pieces: list[str]) -> None:
         """Align pieces of text that are not known yet. One that its tokens do not spell has no groups."""
@@ -203,6 +215,9 @@ class Aligner:
         joined = ["".join(found)[1:] if found and all(found) else None for found in groups]
         lengths = np.array([len(row) for row in rows], dtype=np.int64)
         at, text_of = _flat(rows, lengths), np.repeat(np.arange(len(rows)), lengths)
+        used = np.bincount(at, minlength=len(self.known))
+        used[: len(self.uses)] += self.uses
+        self.uses = used
         n_a, n_b, n_groups, begins, links = (np.frombuffer(numbers, np.int64)[at] if len(at) else at for numbers in self.numbers)
 
         def total(values: np.ndarray) -> pa.Array:
@@ -264,7 +279,7 @@ def align_tokens(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*models)
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", TEXT_BYTES):
                 found = aligner.align(piece.column("text").to_pylist())
                 digests = ["" if g is None else hashlib.sha256(g.encode()).hexdigest() for g in found["groups"].to_pylist()]
                 columns = [piece.column("key"), found["n_a"], found["n_b"], found["n_groups"], pa.array(digests, pa.string()), found["links"]]

@@ -71,7 +71,7 @@ def scored(docs) -> list[tuple]:
 
 
 def test_texts_of_all_kinds(spark, monkeypatch):
-    monkeypatch.setattr(token_alignment, "KNOWN_PIECES", 5)
+    monkeypatch.setattr(token_alignment, "KNOWN_PIECES", 6)
     docs = spark.createDataFrame([(i, text, "clash") for i, text in enumerate(TEXTS)], "doc_id long, text string, n_a string")
     assert scored(docs) == by_whole_text(TEXTS)
 
