@@ -16,7 +16,7 @@ from martsmith.sources.tables import materialize, new_work_folder
 
 # Each pattern starts only where no longer match could start, so that a long run of
 # characters is read once and not again from each of its characters.
-EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
@@ -120,7 +120,9 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
             F.xxhash64(F.slice("words", F.greatest(F.col("at") + 1 - CONTEXT, F.lit(1)), F.lit(2 * CONTEXT))).alias("term_context"),
         )
     )
-    beside = words.join(values, "text_key")
+    # What occurs less often cannot have enough contexts. So a long list of names and addresses, each
+    # named once, adds no pairs of its own.
+    beside = _often(words, "term").join(_often(values, "entity"), "text_key")
     beside = materialize(beside)
     contexts = beside.groupBy("entity", "term").agg(
         F.least(F.size(F.collect_set("value_context")), F.size(F.collect_set("term_context"))).alias("contexts")
@@ -151,6 +153,12 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     return _stored(found.join(terms, "term").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms")))
 
 
+def _often(places: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of ``column`` occurs as often as a disclosing term or its value must."""
+    often = places.groupBy(column).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_CONTEXTS)
+    return places.join(often.select(column), column, "left_semi")
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """The table written to the shared folder: Spark then knows its size and joins it accordingly."""
     path = new_work_folder(df.sparkSession, "disclosing-terms")

@@ -32,9 +32,12 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
 
     Slots of ``previous`` (slot, shard) stay where they are as far as their shard's share
     reaches; only the rest, new slots and slots of shards that no longer exist are placed.
-    They go, largest first, each to the shard that holds the least so far. The table has
-    one row for each slot, so its size is fixed whatever the number of records.
+    They go, largest first, each to the shard that holds the least so far. Empty slots are
+    mapped too, evenly, so that records that come later find a shard. The table has one row
+    for each slot, so its size is fixed whatever the number of records.
     """
+    slots = sizes.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
+    sizes = slots.join(sizes, "slot", "left").select("slot", F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
     share = F.sum("bytes").over(Window.partitionBy()) / shards
     known = sizes.select("slot", "bytes", share.alias("share"))
     if previous is None:
@@ -45,6 +48,8 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
         known = known.join(old, "slot", "left").withColumn(
             "kept", F.when(F.col("old").isNotNull() & (filled <= F.col("share")), F.col("old"))
         )
+    spread = F.when(F.col("bytes") == 0, F.pmod("slot", F.lit(shards)).cast("int"))
+    known = known.withColumn("kept", F.coalesce("kept", spread))
     slots = F.sort_array(F.collect_list(F.struct(F.col("bytes"), F.col("slot"), F.col("kept"))), asc=False)
     start = F.transform(
         F.sequence(F.lit(0), F.lit(shards - 1)),

@@ -208,3 +208,38 @@ def test_url_rules(spark):
     got = {r.page_id: r for r in url_rules.filter_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()}
     assert (got[1].host, got[1].path, got[1].rule, got[1].verdict) == ("s1.bad.net", "/shop/1", "net/shop/", "block")
     assert got[902].rule is None and got[902].verdict == "block" and got[900].host == got[901].path == ""
+
+
+def test_later_records_find_a_shard_in_a_stored_map(spark, tmp_path):
+    first = spark.range(60).select(F.col("id").alias("doc_id"), F.lit(10).cast("long").alias("size"))
+    slots.shard_by_slots(first, ["doc_id"], "size", ["doc_id"], 4, map_folder=str(tmp_path))
+    stored = slots.load_slot_map(spark, str(tmp_path), 1)
+    assert stored.count() == stored.select("slot").distinct().count() == slots.SLOTS
+    later = spark.range(1000, 4000).select(slots.record_slot("id").alias("s"), F.col("id").alias("order_key"))
+    found = slots.shard_records(later, "s", stored)
+    assert found.count() == 3000
+    assert all(600 < row["count"] < 900 for row in found.groupBy("shard").count().collect())
+
+
+def test_long_domains_and_long_lists_of_addresses(spark):
+    # Made-up texts: one address whose domain has very many labels, and a directory of people.
+    domain = "me@" + ".".join(["a"] * 100_000)
+    people = " ".join(f"name{i} name{i}@x.org" for i in range(1500))
+    rows = spark.createDataFrame([(1, domain), (2, people)], "doc_id long, text string")
+    found = {row.doc_id: row.spans for row in sanitise.find_personal_data(rows).collect()}
+    assert [(s.start, s.end) for s in found[1]] == [(0, len(domain))]
+    assert len(found[2]) == 1500
+
+
+def test_stages_keep_columns_whose_names_they_use(spark, tmp_path):
+    names = ["size", "target", "lang_pred", "bytes", "score", "ambiguous", "n_words", "row_key", "order_key", "takes", "shard"]
+    texts = [" ".join(words(40, seed)) for seed in range(12)] + [None, ""]
+    rows = [(i, text, "en", "web", *[f"given {i}"] * len(names)) for i, text in enumerate(texts)]
+    given = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([("b", " ".join(words(20, 99)))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, given, str(tmp_path))
+        kept = [n for n in names if name != "shards" or n != "shard"]
+        assert set(given.columns) <= set(found.columns) and (name == "shards" or found.columns == given.columns)
+        assert found.count() > 0
+        assert all(row[n] == f"given {row.doc_id}" for row in found.collect() for n in kept)
