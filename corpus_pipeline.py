@@ -14,6 +14,21 @@ from martsmith.llm import corpus_queries, decontamination, language, mixing, ngr
 from martsmith.sources.tables import new_work_folder, read_table
 
 
+CARRIED = "carried_columns"
+
+
+def apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns a stage works on, and all others in one, where nothing can overwrite them."""
+    others = [F.col(c) for c in docs.columns if c not in needed]
+    return docs.select(*needed, F.struct(F.lit(None).cast("boolean").alias(CARRIED), *others).alias(CARRIED))
+
+
+def together(found: DataFrame, docs: DataFrame, *needed: str, added: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of ``docs`` again, in their order, and those the stage adds, which replace equal names."""
+    given = [F.col(c) if c in needed else F.col(CARRIED)[c].alias(c) for c in docs.columns if c not in added]
+    return found.select(*given, *added)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that fit two languages equally well.
 
@@ -22,34 +37,35 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.filter(language.has_letters())
-    found = language.identify_language(docs, model)
-    return found.filter(~F.col("ambiguous")).select(docs.columns)
+    found = language.identify_language(apart(docs, "text"), model)
+    return together(found.filter(~F.col("ambiguous")), docs, "text")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    return ngram_join.drop_similar(docs).select(docs.columns)
+    return together(ngram_join.drop_similar(apart(docs, "doc_id", "text")), docs, "doc_id", "text")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return found.filter(~decontamination.is_contaminated(corpus_queries.CONTAMINATED_SHARE)).select(docs.columns)
+    found = decontamination.find_contamination(apart(docs, "text"), read_table(spark, folder, "benchmark"))
+    return together(found.filter(~decontamination.is_contaminated(corpus_queries.CONTAMINATED_SHARE)), docs, "text")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share, in the order of the mix."""
-    keyed = docs.withColumns(
+    keyed = apart(docs, "doc_id", "text", "source").withColumns(
         {"size": corpus_queries.word_count(), "order_key": F.xxhash64("doc_id", "text")}
     )
-    return mixing.in_mix_order(mixing.fair_takes(keyed)).select(docs.columns)
+    return together(mixing.in_mix_order(mixing.fair_takes(keyed)), docs, "doc_id", "text", "source")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add virtual_slot, shard and position: where each document goes among 16 shards of equal bytes."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    rows = docs.withColumns({"bytes": size.cast("long"), "text_hash": F.xxhash64("text")})
-    return slots.shard_by_slots(rows, ["doc_id"], "bytes", ["doc_id", "text_hash"], corpus_queries.SHARDS).drop("text_hash")
+    rows = apart(docs, "doc_id", "text").withColumns({"bytes": size.cast("long"), "text_hash": F.xxhash64("text")})
+    placed = slots.shard_by_slots(rows, ["doc_id"], "bytes", ["doc_id", "text_hash"], corpus_queries.SHARDS)
+    return together(placed, docs, "doc_id", "text", added=("virtual_slot", "shard", "position"))
 
 
 STAGES = [
