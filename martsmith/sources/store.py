@@ -11,8 +11,9 @@ again for them.
 
 from __future__ import annotations
 
+import datetime
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ class TableStore:
         self.database = database or f"martsmith_{uuid.uuid4().hex[:12]}"
         # The folders this object made, and the table each was made for.
         self._written: dict[str, str] = {}
+        # Where the parts of tables stored by date are that this object replaced.
+        self._parts: dict[tuple[str, datetime.date], str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def name(self, table: str) -> str:
@@ -115,6 +118,39 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         return found
 
+    def replace_parts(self, table: str, df: DataFrame, part: str, values: Sequence[datetime.date]) -> None:
+        """Replace only some parts of a table that is stored by the date column ``part``.
+
+        ``df`` holds all rows that the parts named by ``values`` shall have; a part without rows
+        goes. The new files are complete before the catalog points to them. Files of other parts
+        are neither read nor written.
+        """
+        path = self._new_version(table)
+        df.write.partitionBy(part).parquet(path)
+        self._create_by_part(table, df, part, path)
+        filled = {row[part] for row in self.spark.read.schema(df.schema).parquet(path).select(part).distinct().collect()}
+        for value in values:
+            spec = f"{self.name(table)} {{}} PARTITION ({part} = DATE'{value}')"
+            if value in filled:
+                place = f"{path}/{part}={value}"
+                self.spark.sql(f"ALTER TABLE {spec.format('ADD IF NOT EXISTS')} LOCATION '{place}'")
+                self.spark.sql(f"ALTER TABLE {spec.format('')} SET LOCATION '{place}'")
+                self._parts[table, value] = path
+            else:
+                self.spark.sql(f"ALTER TABLE {spec.format('DROP IF EXISTS')}")
+                self._parts.pop((table, value), None)
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
+    def append_parts(self, table: str, df: DataFrame, part: str) -> None:
+        """Add rows to a table stored by ``part``, as new files beside those it has."""
+        self._create_by_part(table, df, part, self._new_version(table))
+        df.select(*self.read(table).columns).write.insertInto(self.name(table))
+
+    def _create_by_part(self, table: str, df: DataFrame, part: str, path: str) -> None:
+        if not self.exists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({part}) LOCATION '{path}'")
+
     def remove_superseded(self) -> int:
         """Delete what this object wrote and no table shows any more; returns the number of versions.
 
@@ -123,6 +159,7 @@ class TableStore:
         """
         tables = {table for table in self._written.values() if self.exists(table)}
         current = {self._qualified(self.location(table)) for table in tables}
+        current |= {self._qualified(path) for path in self._parts.values()}
         old = [path for path in self._written if self._qualified(path) not in current]
         for path in old:
             hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
