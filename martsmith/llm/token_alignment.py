@@ -32,7 +32,7 @@ from martsmith.llm.arrow_text import slices
 from martsmith.sources.tables import new_work_folder
 
 # Pieces that a task remembers; beyond that it keeps the half used most, so its memory stays bounded.
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 250_000
 # Pieces given to the tokenizers at once; what these return is the largest object in a task.
 PIECES_AT_ONCE = 8_192
 # Bytes of text aligned at once.
@@ -301,8 +301,8 @@ def score_alignments(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Adds n_links, n_best (links that are among the most frequent of their a token) and count_sum
     (over all links, the texts that have the same link) in place of links. The alignments are
-    stored first, since the corpus is needed twice. Spark sends the pair counts to all tasks if
-    their size allows, and otherwise brings links and counts together by pair.
+    stored first, since the corpus is needed twice. Links and counts then meet by pair, whatever
+    their number: how many pairs a corpus has is not bounded, so the counts are not sent to all tasks.
     """
     spark = aligned.sparkSession
     path = new_work_folder(spark, "token-alignment")
@@ -311,7 +311,7 @@ def score_alignments(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
     path = new_work_folder(spark, "token-links")
     link_counts(stored).write.parquet(path)
     counts = spark.read.parquet(path)
-    scored = stored.select("row_id", F.inline("links")).join(counts, ["a", "b"]).groupBy(F.col("row_id").alias("of")).agg(
+    scored = stored.select("row_id", F.inline("links")).join(counts.hint("shuffle_hash"), ["a", "b"]).groupBy(F.col("row_id").alias("of")).agg(
         F.sum("times").alias("n_links"),
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("texts")).alias("count_sum"),
