@@ -6,8 +6,8 @@ document by n-gram matrix with its transpose. Most of that product is zero or to
 matter, and bounds that follow from the sizes alone tell which parts need no computing:
 
 1. Linked documents share n-grams throughout the range of hashes. So a document that shares
-   few of its lowest ones with any other document has no links. The matrix is cut into blocks
-   of columns, and each block counts, for each document, the n-grams that others have too.
+   few of its lowest ones with any other document has no links. Blocks of rows pass on the
+   columns they use, and columns that meet others count for the documents that use them.
    The few documents left are counted again, with all their n-grams.
 2. For the documents left, n-grams are ordered from rare to common. Linked documents then
    share one of their first n-grams, so only such pairs are candidates.
@@ -22,14 +22,12 @@ bound is a necessary condition.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.arrow_text import SPACED_WORDS, add_columns, hash_runs, hash_words, mix, slices
@@ -37,8 +35,8 @@ from martsmith.operators.graph import connected_components
 from martsmith.sources.tables import materialize
 
 NGRAM_WORDS = 5
-# Entries of the matrix that one task holds in memory.
-BLOCK_ENTRIES = 1_000_000
+# Entries of the matrix that one task gathers before it passes them on.
+BATCH_ENTRIES = 1_000_000
 # Sets of one group that a task compares with as many others, about.
 LINK_SETS = 256
 _FILTER_BITS = 1 << 24
@@ -69,78 +67,40 @@ def _describe(texts: pa.Array) -> list[pa.Array]:
     return [pa.array([n for n, _ in sets], pa.int64()), pa.array([key for _, key in sets], pa.int64())]
 
 
-def _column_blocks(sets: list[tuple[int, np.ndarray]], blocks: int) -> pa.RecordBatch:
-    """Cut the rows of some documents into blocks of columns.
+def _entries(sets: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    """The entries of some rows of the matrix: ngram, set_key, credits.
 
     An n-gram that several of these documents have is known to be shared: they are credited
-    here, and the block gets it once, under the key 0. So however common an n-gram is, a
-    block receives it once from each task.
+    here, each in one more entry, and the n-gram is passed on once, under the key 0. So however
+    common an n-gram is, it is sent once for all these documents.
     """
     lengths = [len(ngrams) for _, ngrams in sets]
     keys = np.repeat(np.array([key for key, _ in sets], dtype=np.int64), lengths)
-    hashes = np.concatenate([ngrams for _, ngrams in sets])
+    hashes = np.concatenate([ngrams for _, ngrams in sets]).view(np.int64)
     order = np.argsort(hashes)
     hashes, keys = hashes[order], keys[order]
     heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     times = np.diff(np.append(heads, len(hashes)))
     credited, credits = np.unique(keys[np.repeat(times > 1, times)], return_counts=True)
-    hashes, keys = hashes[heads], np.where(times > 1, 0, keys[heads])
-    block = ((hashes >> np.uint64(40)) % np.uint64(blocks)).astype(np.int64)
-    order = np.argsort(block, kind="stable")
-    cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-    low = hashes.astype(np.uint32)
-    rows = [(b, low[order[x:y]], keys[order[x:y]], []) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x]
-    if len(credited):
-        rows.append((int(credited[0]) % blocks, [], credited, credits))
-
-    def as_bytes(values: np.ndarray | list, kind: type) -> bytes:
-        return np.asarray(values, dtype=kind).tobytes()
-
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([row[0] for row in rows], pa.int32()),
-            pa.array([as_bytes(row[1], np.uint32) for row in rows], pa.binary()),
-            pa.array([as_bytes(row[2], np.int64) for row in rows], pa.binary()),
-            pa.array([as_bytes(row[3], np.int64) for row in rows], pa.binary()),
+            # An entry of credits needs no n-gram; the set's key spreads such entries evenly.
+            pa.array(np.concatenate([hashes[heads], credited])),
+            pa.array(np.concatenate([np.where(times > 1, 0, keys[heads]), credited])),
+            pa.array(np.concatenate([np.zeros(len(heads), dtype=np.int64), credits])),
         ],
-        ["block", "hashes", "keys", "credits"],
+        ["ngram", "set_key", "credits"],
     )
 
 
-def _shared_in_block(table: pa.Table) -> pa.Table:
-    """Count, for each document of one block, the n-grams that other documents have as well."""
-
-    def join(name: str, rows: pa.ChunkedArray, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table.filter(rows).column(name).to_pylist()), dtype=kind)
-
-    known = pc.greater(pc.binary_length(table.column("credits")), 0)
-    credited, credits = join("keys", known, np.int64), join("credits", known, np.int64)
-    entries = pc.invert(known)
-    hashes, keys = join("hashes", entries, np.uint32), join("keys", entries, np.int64)
-    order = np.lexsort((keys, hashes))
-    hashes, keys = hashes[order], keys[order]
-    # Copies of a document in other tasks have the same key and count once.
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1])
-    hashes, keys = hashes[new], keys[new]
-    shared = np.zeros(len(hashes), dtype=bool)
-    same = hashes[1:] == hashes[:-1]
-    shared[1:] |= same
-    shared[:-1] |= same
-    found, counts = np.unique(np.concatenate([keys[shared & (keys != 0)], credited]), return_inverse=True)
-    weights = np.concatenate([np.ones((shared & (keys != 0)).sum()), credits])
-    totals = np.bincount(counts, weights=weights, minlength=len(found)).astype(np.int64)
-    return pa.table({"set_key": found, "shared": totals})
-
-
-def _shared_counts(source: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[tuple]], blocks: int) -> DataFrame:
+def _shared_counts(source: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
     """How many of its n-grams each set has in common with other sets.
 
-    ``rows`` gives the key and n-grams of the documents in a batch. The count may be slightly
-    too high, never too low.
+    ``rows`` gives the key and n-grams of the documents in a batch. Entries meet by n-gram, so
+    their number grows with the input alone. The count may be slightly too high, never too low.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, np.ndarray] = {}
         size = 0
         for batch in batches:
@@ -148,15 +108,24 @@ def _shared_counts(source: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[
                 if key is not None and key not in waiting:
                     waiting[key] = ngrams
                     size += len(ngrams)
-                if size >= BLOCK_ENTRIES:
-                    yield _column_blocks(list(waiting.items()), blocks)
+                if size >= BATCH_ENTRIES:
+                    yield _entries(list(waiting.items()))
                     waiting, size = {}, 0
         if waiting:
-            yield _column_blocks(list(waiting.items()), blocks)
+            yield _entries(list(waiting.items()))
 
-    parts = source.mapInArrow(cut, "block int, hashes binary, keys binary, credits binary")
-    counted = parts.groupBy("block").applyInArrow(_shared_in_block, "set_key long, shared long")
-    return counted.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    same_ngram = Window.partitionBy("ngram").orderBy("set_key")
+    whole = same_ngram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies of a document from other tasks have the same key and count once.
+    repeated = F.coalesce(F.lag("set_key").over(same_ngram) == F.col("set_key"), F.lit(False))
+    shared = (F.first("set_key").over(whole) != F.last("set_key").over(whole)) & ~repeated
+    return (
+        source.mapInArrow(gather, "ngram long, set_key long, credits long")
+        .select("set_key", F.when(F.col("credits") > 0, F.col("credits")).otherwise(shared.cast("long")).alias("shared"))
+        .filter((F.col("shared") > 0) & (F.col("set_key") != 0))
+        .groupBy("set_key")
+        .agg(F.sum("shared").alias("shared"))
+    )
 
 
 def _lowest_third(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -172,25 +141,23 @@ def _whole_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield key, values[low:high]
 
 
-def _maybe_in(keys: DataFrame, key: str, column: str) -> Column:
-    """Whether the value of ``column`` may be among ``keys``: never false for one that is.
+def _maybe_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``maybe``: whether ``column`` may be among ``keys``, never false if it is.
 
-    The filter is a bitmap of fixed size, 2 MB, so it can travel with every task.
+    The keys are marked in a bitmap of fixed size, 2^18 words of 64 bits, so it can travel with
+    every task whatever the number of keys.
     """
-    slot = F.pmod(key, F.lit(_FILTER_BITS))
-    words = keys.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")
-    )
-    bitmap = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
-    for row in words.toLocalIterator():
-        bitmap[row["word"]] = row["bits"]
 
-    @F.pandas_udf("boolean")
-    def member(values: pd.Series) -> pd.Series:
-        slots = values.to_numpy() % _FILTER_BITS
-        return pd.Series((bitmap[slots // 64] >> (slots % 64)) & 1 == 1)
+    def word(value: str) -> Column:
+        return F.floor(F.pmod(value, F.lit(_FILTER_BITS)) / 64).cast("int")
+
+    def bit(value: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, F.lit(64)).cast("int"))
 
-    return member(F.col(column))
+    words = keys.groupBy(word(key).alias("filter_word")).agg(F.bit_or(bit(key)).alias("filter_bits"))
+    marked = rows.join(F.broadcast(words), word(column) == F.col("filter_word"), "left")
+    maybe = F.coalesce(F.col("filter_bits").bitwiseAND(bit(column)) != 0, F.lit(False))
+    return marked.withColumn("maybe", maybe).drop("filter_word", "filter_bits")
 
 
 def _sets_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -204,7 +171,7 @@ def _sets_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                     [piece.column("row_key"), pa.array(sets, pa.list_(pa.int64()))], ["row_key", "ngrams"]
                 )
 
-    likely = docs.filter(_maybe_in(chosen, "row_key", "row_key"))
+    likely = _maybe_in(docs, "row_key", chosen, "row_key").filter("maybe").select("row_key", "text")
     sets = likely.mapInArrow(collect, "row_key long, ngrams array<long>")
     return sets.join(chosen, "row_key").drop("row_key").dropDuplicates(["set_key"])
 
@@ -382,8 +349,7 @@ def similar_groups(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key"),
         F.count(F.lit(1)).alias("copies"),
     )
-    entries = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first()["n"] / 3
-    shared = _shared_counts(rows.select("text"), _lowest_third, max(8, math.ceil(entries / BLOCK_ENTRIES)))
+    shared = _shared_counts(rows.select("text"), _lowest_third)
     # Of the lowest third, linked sets share a quarter at least, or a twelfth of the set.
     chosen = materialize(
         distinct_sets.join(shared, "set_key")
@@ -391,8 +357,7 @@ def similar_groups(
         .select("set_key", "row_key", "n_shingles")
     )
     sets = materialize(_sets_of(rows.select("row_key", "text"), chosen))
-    entries = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first()["n"]
-    shared = _shared_counts(sets.select("set_key", "ngrams"), _whole_sets, max(8, math.ceil(entries / BLOCK_ENTRIES)))
+    shared = _shared_counts(sets.select("set_key", "ngrams"), _whole_sets)
     # Of the whole set, linked sets share three quarters at least.
     sets = materialize(sets.join(shared.filter("shared > 0"), "set_key").filter(4 * F.col("shared") >= 3 * F.col("n_shingles")))
     candidates = materialize(_first_ngrams(sets))
@@ -440,12 +405,11 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
         .select(F.col("row_key").alias("of_key"), (F.col("row_key") == F.col("best")).alias("stays"))
         .distinct()
     )
-    rows = docs.withColumn("row_key", F.xxhash64(key, text))
-    maybe = _maybe_in(several, "of_key", "row_key")
-    looked_up = rows.filter(maybe)
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(key, text).alias("row_key"))
+    rows = _maybe_in(rows, "row_key", several, "of_key")
+    looked_up = rows.filter("maybe")
     row_of = F.col("row_key") == F.col("of_key")
     # Of a document that is repeated as a whole one row stays; rows not looked for all stay.
     staying = looked_up.join(several.filter("stays"), row_of, "left_semi").dropDuplicates(["row_key"])
     others = looked_up.join(several, row_of, "left_anti")
-    parts = [part.select(docs.columns) for part in (rows.filter(~maybe), others, staying)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.filter(~F.col("maybe")).unionByName(others).unionByName(staying).select("doc.*")
