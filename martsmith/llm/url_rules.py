@@ -69,20 +69,42 @@ def _rule_hosts(rules: dict[str, str]) -> list[str]:
     return sorted(prefix + label for label in labels for prefix in ("host:", "domain:"))
 
 
+def leading_tokens(entries: DataFrame, least: float) -> DataFrame:
+    """The tokens that at least ``least`` rows have: token, lead.
+
+    Tokens that only ever occur together have the same ``lead``, the first of them. In mining
+    they count as one, since n such tokens would have 2^n combinations that all say the same.
+    The result is small: a row has few tokens, and each of these tokens is in many rows.
+    """
+    # Row numbers are random, so equal exclusive ors of them stand for equal sets of rows.
+    used = entries.dropna(subset=["token"]).groupBy("token").agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor("row").alias("row_set")
+    )
+    used = materialize(used.filter(F.col("rows") >= least))
+    leads = used.groupBy("rows", "row_set").agg(F.min("token").alias("lead"))
+    return materialize(used.join(leads, ["rows", "row_set"]).select("token", "lead"))
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Token combinations that go with one verdict, from rows with tokens and verdict.
 
-    The result has antecedent, verdict, confidence and support, and index_token: the token of
+    The rules name leading tokens; the second result tells which tokens these stand for. A rule has antecedent, verdict, confidence and support, and index_token: the token of
     the combination that fewest URLs have, under which the rule is looked up. A rule is
     dropped if a part of its tokens already says the same with no less confidence. A rule must
     hold for ``MIN_URLS`` URLs at least.
     """
+    labelled = materialize(labelled.select("tokens", "verdict", F.xxhash64(F.expr("uuid()")).alias("row")))
     examples = labelled.count()
     min_support = max(min_support, min(1.0, MIN_URLS / max(examples, 1)))
-    baskets = labelled.select(
-        F.concat("tokens", F.array(F.concat(F.lit(_LABEL), F.col("verdict")))).alias("items")
+    entries = labelled.select("row", "verdict", F.explode_outer("tokens").alias("token"))
+    leads = leading_tokens(entries, min_support * examples)
+    baskets = (
+        entries.join(leads, "token", "left")
+        .groupBy("row", "verdict")
+        .agg(F.collect_set("lead").alias("leads"))
+        .select(F.concat("leads", F.array(F.concat(F.lit(_LABEL), F.col("verdict")))).alias("items"))
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(F.col("consequent")[0].startswith(_LABEL)).select(
@@ -113,16 +135,22 @@ def mine_rules(
         .groupBy("antecedent", "verdict")
         .agg(F.min_by("token", F.struct("freq", "token")).alias("index_token"))
     )
-    return rules.join(rarest, ["antecedent", "verdict"])
+    return rules.join(rarest, ["antecedent", "verdict"]), leads
 
 
-def apply_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rules(token_sets: DataFrame, rules: DataFrame, leads: DataFrame) -> DataFrame:
     """The surest rule for each distinct set of tokens that any rule fits."""
     token_sets = token_sets.select("tokens").distinct()
+    led = (
+        token_sets.select("tokens", F.explode("tokens").alias("token"))
+        .join(leads, "token")
+        .groupBy("tokens")
+        .agg(F.collect_set("lead").alias("leads"))
+    )
     found = (
-        token_sets.select("tokens", F.explode("tokens").alias("index_token"))
+        led.select("tokens", "leads", F.explode("leads").alias("index_token"))
         .join(rules, "index_token")
-        .filter(F.size(F.array_except("antecedent", "tokens")) == 0)
+        .filter(F.size(F.array_except("antecedent", "leads")) == 0)
     )
     order = F.struct("confidence", F.size("antecedent"), "support", "verdict", "antecedent")
     return found.groupBy("tokens").agg(F.max_by(F.struct("verdict", "antecedent", "confidence"), order).alias("mined"))
@@ -139,8 +167,8 @@ def filter_urls(
     """Add host, path, rule, verdict and mined_tokens to each page.
 
     An explicit rule decides where one fits and is named in ``rule``. Otherwise the surest
-    mined rule decides and its tokens are in ``mined_tokens``; where none fits, ``default``
-    holds. A URL that is NULL or has no ``://`` has an empty host and path. Columns of these
+    mined rule decides and its tokens are in ``mined_tokens``, one for all that labelled URLs
+    only have together; where none fits, ``default`` holds. A URL that is NULL or has no ``://`` has an empty host and path. Columns of these
     names are replaced. Without any labelled URL nothing is mined.
     """
     added = ("host", "path", "rule", "verdict", "mined_tokens", "tokens", "fit", "mined")
@@ -153,7 +181,7 @@ def filter_urls(
         .withColumn("tokens", F.array_except("tokens", F.array(*map(F.lit, _rule_hosts(rules))).cast("array<string>")))
     )
     labelled = judged.filter(F.col("fit").isNotNull()).select("tokens", F.col("fit.verdict").alias("verdict"))
-    mined = apply_rules(judged.filter(F.col("fit").isNull()), mine_rules(labelled, min_support, min_confidence))
+    mined = apply_rules(judged.filter(F.col("fit").isNull()), *mine_rules(labelled, min_support, min_confidence))
     return (
         judged.join(mined, "tokens", "left")
         .withColumn("rule", F.col("fit.rule"))

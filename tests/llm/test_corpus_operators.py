@@ -210,6 +210,16 @@ def test_url_rules(spark):
     assert got[902].rule is None and got[902].verdict == "block" and got[900].host == got[901].path == ""
 
 
+def test_rules_from_equal_urls_of_many_words(spark):
+    path = "/".join(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz") + "/" + "/".join(letter * 4 for letter in "abcdefghijklmn")
+    urls = [(i, f"https://bad.net/{path}") for i in range(25)] + [(i, f"https://good.org/news/{i}") for i in range(25, 60)]
+    urls += [(100, "https://other.com/ccc"), (101, "https://other.com/news"), (102, "https://other.com/unseen")]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    found = url_rules.filter_urls(pages, {"net/": "block", "org/": "allow"}, default="none")
+    got = {r.page_id: (r.verdict, r.mined_tokens) for r in found.filter("page_id >= 100").collect()}
+    assert got == {100: ("block", ["host:bad"]), 101: ("allow", got[101][1]), 102: ("none", None)}
+
+
 def test_later_records_find_a_shard_in_a_stored_map(spark, tmp_path):
     first = spark.range(60).select(F.col("id").alias("doc_id"), F.lit(10).cast("long").alias("size"))
     slots.shard_by_slots(first, ["doc_id"], "size", ["doc_id"], 4, map_folder=str(tmp_path))
