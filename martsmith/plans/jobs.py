@@ -13,7 +13,7 @@ writes its new versions there, and the resulting table is returned.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -287,6 +287,25 @@ def nightly_run(store: TableStore, deal_files: list[str], product_files: list[st
     }
 
 
+def release(store: TableStore, tables: Sequence[str], steps: Sequence[Callable[[TableStore], dict]]) -> list[dict]:
+    """Run ``steps`` in order, then publish ``tables`` together; returns the steps' reports.
+
+    The steps start from the last release. If one fails, the tables go back to it, what the
+    steps wrote is deleted and the error is raised: readers never see a part of their work.
+    """
+    earlier = store.versions()
+    store.return_to_release()
+    try:
+        reports = [step(store) for step in steps]
+        store.publish(tables)
+    except Exception:
+        log.error("release failed; readers keep the last one")
+        store.return_to_release()
+        store.remove_superseded(keep=earlier)
+        raise
+    return reports
+
+
 def _store_over(spark: SparkSession, folder: str, *tables: str) -> TableStore:
     store = TableStore(spark, new_work_folder(spark, "store"))
     for name in tables:

@@ -7,13 +7,16 @@ Until the switch the old version stays the table's contents, so a failed write l
 the table readable. Appends add files to the current version and never rewrite
 existing ones. Counts that a job reports are taken by the write itself, so no data is read
 again for them.
+
+Tables that must change together are published as a release: one catalog statement names the
+folders of all of them, and readers open those.
 """
 
 from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
@@ -109,9 +112,9 @@ class TableStore:
         """Add rows to ``table`` without rewriting the rows already stored; ``counts`` as in :meth:`replace`."""
         if not self.exists(table):
             return self.replace(table, df, counts)
-        if not self._owned(table):
-            # The table still points at data this store did not write; copy it first so
-            # the append never touches a location it was only given to read.
+        if not self._owned(table) or self.location(table) in self.released().values():
+            # The table still points at data this store did not write, or that readers of a
+            # release see; copy it first so the append never touches it.
             self.replace(table, self.read(table))
         extra = [c for c in df.columns if c.startswith("__")]
         found = self._write(df.select(*self.read(table).columns, *extra), self.location(table), "append", counts)
@@ -151,15 +154,44 @@ class TableStore:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({part}) LOCATION '{path}'")
 
-    def remove_superseded(self) -> int:
+    def publish(self, tables: Sequence[str]) -> None:
+        """Let readers of releases see the current contents of ``tables``, all at the same moment.
+
+        It serves tables that are replaced as a whole, not those stored in parts.
+        """
+        places = ", ".join(f"'released.{table}' = '{self.location(table)}'" for table in tables)
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ({places})")
+
+    def released(self) -> dict[str, str]:
+        """The folder of each published table."""
+        catalog = self.spark._jsparkSession.sessionState().catalog()
+        properties = catalog.getDatabaseMetadata(self.database).properties()
+        found = dict(self.spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(properties))
+        return {name.removeprefix("released."): path for name, path in found.items() if name.startswith("released.")}
+
+    def open_release(self) -> dict[str, DataFrame]:
+        """The published tables; what is opened here stays the same when another release follows."""
+        return {table: self.spark.read.parquet(path) for table, path in self.released().items()}
+
+    def return_to_release(self) -> None:
+        """Give the published tables the contents that readers see."""
+        for table, path in self.released().items():
+            if self.location(table) != path:
+                self.switch(table, path)
+
+    def versions(self) -> frozenset[str]:
+        """The folders this object wrote and has not deleted."""
+        return frozenset(self._written)
+
+    def remove_superseded(self, keep: Collection[str] = ()) -> int:
         """Delete what this object wrote and no table shows any more; returns the number of versions.
 
-        Only folders that this object made itself are deleted. Call it when no query that reads
-        an earlier version is still running.
+        Only folders that this object made itself are deleted, and none that is published or in
+        ``keep``. Call it when no query that reads an earlier version is still running.
         """
         tables = {table for table in self._written.values() if self.exists(table)}
         current = {self._qualified(self.location(table)) for table in tables}
-        current |= {self._qualified(path) for path in self._parts.values()}
+        current |= {self._qualified(path) for path in [*self._parts.values(), *self.released().values(), *keep]}
         old = [path for path in self._written if self._qualified(path) not in current]
         for path in old:
             hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
