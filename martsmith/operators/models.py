@@ -44,12 +44,13 @@ def _profile(moves: DataFrame, key: str) -> DataFrame:
     return centre.join(spread, key)
 
 
-def balance_anomalies(balances: DataFrame, accounts: DataFrame, threshold: float = 6.0, min_days: int = 20) -> DataFrame:
+def balance_anomalies(balances: DataFrame, accounts: DataFrame, threshold: float = 6.0, department_days: int = 20) -> DataFrame:
     """Days whose movement (closing minus opening) is far from the account's usual one.
 
     The profile of an account is the median movement and its median absolute
-    deviation; accounts with fewer than ``min_days`` complete days use their
-    department's profile instead. ``score`` is the distance from the median in robust
+    deviation, blended with its department's: the department counts as much as
+    ``department_days`` days of the account's own, so its say fades as an account's
+    history grows. ``score`` is the distance from the median in robust
     standard deviations, and days scoring above ``threshold`` are returned.
     ``chain_break`` tells whether the day's opening also breaks the chain, so the
     days the exact check misses are those with ``chain_break`` false.
@@ -67,9 +68,13 @@ def balance_anomalies(balances: DataFrame, accounts: DataFrame, threshold: float
         "department_rk", F.col("__med").alias("__dmed"), F.col("__mad").alias("__dmad")
     )
     scored = moves.join(own, "account_rk").join(dept, "department_rk", "left")
-    use_own = F.col("__days") >= min_days
-    centre = F.when(use_own | F.col("__dmed").isNull(), F.col("__med")).otherwise(F.col("__dmed"))
-    spread = F.when(use_own | F.col("__dmad").isNull(), F.col("__mad")).otherwise(F.col("__dmad"))
+    own_share = F.col("__days") / (F.col("__days") + department_days)
+
+    def blend(own_value: str, department_value: str) -> Column:
+        mixed = own_share * F.col(own_value) + (1 - own_share) * F.col(department_value)
+        return F.coalesce(mixed, F.col(own_value))
+
+    centre, spread = blend("__med", "__dmed"), blend("__mad", "__dmad")
     scale = F.greatest(spread * MAD_TO_SD, F.lit(0.01))
     scored = scored.withColumn("typical_movement", centre).withColumn("typical_spread", spread).withColumn(
         "score", F.abs(F.col("movement") - centre) / scale

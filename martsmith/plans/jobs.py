@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from martsmith.operators import balances as balance_ops
 from martsmith.operators import duplicates, marts
 from martsmith.schemas import (
+    BALANCE_KEY,
     CLIENT_HISTORY_COLUMNS,
     CLIENT_VERSION_KEY,
     DEAL_SCHEMA,
@@ -112,18 +113,24 @@ def refresh_turnover_mart(
     accounts: str = "accounts",
     currencies: str = "currency_dict",
     mart: str = "account_balance_turnover",
+    buckets: int | None = None,
 ) -> dict:
     """Audit the stored turnover mart, then rebuild it whatever the audit finds.
 
     The audit count is taken before the rebuild, while the old mart is still current. A mart
-    that was never stored counts as empty.
+    that was never stored counts as empty. With ``buckets`` the mart is stored by account and
+    day in so many parts, and the next audit reads it without a shuffle.
     """
     found = store.read_or_empty(mart, TURNOVER_MART_SCHEMA)
     missing = marts.turnover_missing_count(store.read(balances), store.read(accounts), found)
     report = {"missing_count": missing.first()["missing_count"]}
     log.info("turnover mart: %d rows missing before the rebuild", report["missing_count"])
     fresh = marts.balance_turnover_mart(store.read(balances), store.read(accounts), store.read(currencies))
-    report["mart_rows"] = store.replace(mart, fresh, {"rows": F.count(F.lit(1))})["rows"]
+    if buckets:
+        store.replace_bucketed(mart, fresh, BALANCE_KEY, buckets)
+        report["mart_rows"] = store.read(mart).count()
+    else:
+        report["mart_rows"] = store.replace(mart, fresh, {"rows": F.count(F.lit(1))})["rows"]
     return report
 
 

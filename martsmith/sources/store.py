@@ -108,6 +108,31 @@ class TableStore:
         self.switch(table, path)
         return found
 
+    def replace_bucketed(self, table: str, df: DataFrame, keys: Sequence[str], buckets: int) -> None:
+        """:meth:`replace`, with the rows dealt to ``buckets`` files by a hash of ``keys``.
+
+        Joins on these keys then read the table without a shuffle of its rows. Spark uses that if
+        there are at least as many buckets as ``spark.sql.shuffle.partitions``. Keep their number
+        from one version to the next; with another one the table is made anew.
+        """
+        path = self._new_version(table)
+        staged = f"{table}_{path.rsplit('-', 1)[1]}"
+        # One task writes each bucket, so there is one file in each.
+        writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.option("path", path).format("parquet").saveAsTable(self.name(staged))
+        if self.exists(table) and self._layout(table) == self._layout(staged):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            self.spark.sql(f"DROP TABLE {self.name(staged)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
+
+    def _layout(self, table: str) -> tuple:
+        """What two tables must have in common for one to take over the other's files."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").filter("col_name IN ('Num Buckets', 'Bucket Columns')")
+        return self.read(table).schema, sorted(tuple(row) for row in described.collect())
+
     def append(self, table: str, df: DataFrame, counts: Mapping[str, Column] = {}) -> dict[str, int]:
         """Add rows to ``table`` without rewriting the rows already stored; ``counts`` as in :meth:`replace`."""
         if not self.exists(table):

@@ -33,6 +33,20 @@ def test_balance_anomalies_find_the_injected_spike(spark):
     assert [(r["account_rk"], r["effective_date"], r["chain_break"]) for r in flagged] == [(3, D(2024, 1, 26), False)]
 
 
+def test_one_more_day_hardly_changes_an_accounts_profile(spark):
+    # Made-up balances: account 1 moves by 100 a day, the others of its department by 10.
+    def typical(days: int) -> float:
+        moves = [(1, day, 100) for day in range(days - 1)] + [(1, days - 1, 90_000)]
+        moves += [(account, day, 10 + day % 3) for account in (2, 3, 4) for day in range(40)]
+        rows = [(account, D(2024, 1, 1) + dt.timedelta(days=day), M(0), M(move)) for account, day, move in moves]
+        balances = spark.createDataFrame(rows, "account_rk bigint, effective_date date, account_in_sum decimal(18,2), account_out_sum decimal(18,2)")
+        accounts = spark.createDataFrame([(a, "643", 1) for a in range(1, 5)], "account_rk bigint, currency_cd string, department_rk bigint")
+        return models.balance_anomalies(balances, accounts).filter("movement = 90000").first().typical_movement
+
+    before, after = typical(19), typical(20)
+    assert 10 < before < after < 100 and after - before < 5
+
+
 def test_holiday_model_learns_a_clear_signal(spark):
     rng = random.Random(7)
     deals, holidays = [], []
