@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators import balances as balance_ops
 from martsmith.operators.estimates import deal_sample
-from martsmith.sources.tables import materialize
+from martsmith.sources.tables import materialize, new_work_folder
 
 log = logging.getLogger("martsmith.models")
 
@@ -28,6 +28,16 @@ log = logging.getLogger("martsmith.models")
 MAD_TO_SD = 1.4826
 
 
+def fit_for_tasks(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` and return the model as saved and loaded again, without its training summary.
+
+    The summary holds the session, which can't be sent to tasks once any write in it was observed.
+    """
+    path = new_work_folder(train.sparkSession, "model")
+    pipeline.fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 # ------------------------------------------------------------------ balance movements
 
 
@@ -141,7 +151,7 @@ def holiday_finish_model(holidays: DataFrame, deals: DataFrame, holdout: float =
     known = features.filter(F.col("loan_holiday_finish_date") <= F.lit(as_of)).withColumn("label", F.col("ended").cast("double"))
     held = F.coalesce(deal_sample(F.col("deal_rk"), holdout, seed=29), F.lit(False))
     train, test = known.filter(~held), known.filter(held)
-    fitted = _pipeline().fit(train)
+    fitted = fit_for_tasks(_pipeline(), train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(fitted.transform(test))
     metrics = {"as_of": as_of, "heldout_auc": auc}
     log.info("holiday finish model: %s", metrics)

@@ -6,6 +6,10 @@ import datetime as dt
 import random
 from decimal import Decimal as M
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from martsmith.operators import models
@@ -47,6 +51,21 @@ def test_one_more_day_hardly_changes_an_accounts_profile(spark):
     assert 10 < before < after < 100 and after - before < 5
 
 
+def observe_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+
+
+def test_a_fitted_model_works_in_a_session_that_observed_a_query(spark):
+    observe_a_query(spark)
+    rows = spark.createDataFrame([(float(i % 7), float(i % 7 > 3)) for i in range(70)], "x double, label double")
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), LogisticRegression()])
+    scored = models.fit_for_tasks(pipeline, rows).transform(rows)
+    # An RDD sends the model itself to the tasks.
+    assert all(row.prediction == row.label for row in scored.rdd.collect())
+
+
 def test_holiday_model_learns_a_clear_signal(spark):
     rng = random.Random(7)
     deals, holidays = [], []
