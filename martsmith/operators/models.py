@@ -263,7 +263,7 @@ def client_match_model(history: DataFrame, holdout: float = 0.2) -> tuple[DataFr
     held = deal_sample(F.xxhash64("client_rk_a", "client_rk_b"), holdout, seed=31)
     assembler = VectorAssembler(inputCols=_MATCH_FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    fitted = Pipeline(stages=[assembler, model]).fit(labelled.filter(~held))
+    fitted = fit_for_tasks(Pipeline(stages=[assembler, model]), labelled.filter(~held))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         fitted.transform(labelled.filter(held))
     )

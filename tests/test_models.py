@@ -122,6 +122,23 @@ def test_client_match_model_separates_duplicates_from_namesakes(spark):
     assert all(found.get(p) for p in duplicates)
 
 
+def test_client_matching_works_in_a_session_that_observed_a_query(spark):
+    observe_a_query(spark)
+    # Made-up clients: every second pair of one name shares a tax number and a birth date.
+    rows = [
+        (key, D(2020, 1, 1), f"name{key // 2}", "F", str(key // 2 if key // 2 % 2 else key + 1000), D(1970, 1, 1 + (0 if key // 2 % 2 else key % 2)), "77", dt.datetime(2020, 1, 1))
+        for key in range(80)
+    ]
+    history = spark.createDataFrame(
+        rows,
+        "client_rk bigint, effective_from_date date, client_name string, client_type_cd string, inn string, "
+        "birth_date date, region_cd string, processed_dttm timestamp_ntz",
+    )
+    pairs, _ = models.client_match_model(history)
+    matched = {row.client_rk_a for row in pairs.filter("is_match AND client_rk_b = client_rk_a + 1 AND client_rk_a % 2 = 0").collect()}
+    assert matched == {key for key in range(0, 80, 2) if key // 2 % 2}
+
+
 def test_all_clients_of_one_name_are_paired(spark):
     # Made-up clients.
     profiles = spark.createDataFrame(
