@@ -290,10 +290,10 @@ def deal_portfolio(deals: DataFrame, products: DataFrame, at: str) -> DataFrame:
 # ---------------------------------------------------------------- exposure at month ends
 
 
-def month_ends_within(valid_from: Column, valid_to: Column, first: str, last: str) -> Column:
-    """The month ends from ``first`` to ``last`` that lie in the closed range; empty if a bound is NULL.
+def months_within(valid_from: Column, valid_to: Column, first: str, last: str) -> Column:
+    """First and last month whose end lies in the closed range, counted from year 0; NULL if there is none.
 
-    ``first`` and ``last`` are month ends themselves, so the list has a known greatest length.
+    Only the month ends from ``first`` to ``last``, which are month ends themselves, count.
     """
 
     def months(date: Column) -> Column:
@@ -302,11 +302,7 @@ def month_ends_within(valid_from: Column, valid_to: Column, first: str, last: st
     first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
     low = months(F.greatest(valid_from, first_day))
     high = months(F.least(F.date_add(valid_to, 1), F.date_add(last_day, 1))) - 1
-    listed = F.when(valid_from.isNotNull() & valid_to.isNotNull() & (low <= high), F.sequence(low, high))
-    return F.transform(
-        F.coalesce(listed, F.array().cast("array<int>")),
-        lambda month: F.last_day(F.make_date(F.floor((month - 1) / 12).cast("int"), (month - 1) % 12 + 1, F.lit(1))),
-    )
+    return F.when(valid_from.isNotNull() & valid_to.isNotNull() & (low <= high), F.struct(low.alias("low"), high.alias("high")))
 
 
 def holiday_exposure(deals: DataFrame, holidays: DataFrame, first: str, last: str) -> DataFrame:
@@ -314,29 +310,44 @@ def holiday_exposure(deals: DataFrame, holidays: DataFrame, first: str, last: st
 
     At each month end a deal counts once, in the version valid that day that started last (then:
     was loaded last, has the greatest amount, the greatest department; NULL lowest). It is on
-    holiday if one has started and has not actually finished by then. Versions and holidays are
-    turned into the month ends they cover and meet in one aggregation by deal and month end, so
-    repeated rows change nothing and a deal with many rows combines before the shuffle.
+    holiday if one has started and has not actually finished by then. Of versions that cover the
+    same months only the one that counts is kept, so the list gathered for a deal is no longer than
+    the number of such spans, however many rows the deal has. Months are only told apart after that.
     """
     version = F.struct("effective_from_date", "processed_dttm", "deal_sum", "department_rk")
-    covered = month_ends_within(F.col("effective_from_date"), F.col("effective_to_date"), first, last)
-    versions = deals.select("deal_rk", version.alias("version"), F.lit(False).alias("on_holiday"), F.explode(covered).alias("month_end"))
+    covered = months_within(F.col("effective_from_date"), F.col("effective_to_date"), first, last)
     until = F.coalesce(F.date_add("loan_holiday_fact_finish_date", -1), F.lit(last).cast("date"))
-    running = month_ends_within(F.col("loan_holiday_start_date"), until, first, last)
+    running = months_within(F.col("loan_holiday_start_date"), until, first, last)
+    versions = deals.select("deal_rk", covered.alias("months"), version.alias("version"))
     nothing = F.lit(None).cast(versions.schema["version"].dataType)
-    pauses = holidays.select("deal_rk", nothing.alias("version"), F.lit(True).alias("on_holiday"), F.explode(running).alias("month_end"))
+    spans = (
+        versions.unionByName(holidays.select("deal_rk", running.alias("months"), nothing.alias("version")))
+        .filter(F.col("deal_rk").isNotNull() & F.col("months").isNotNull())
+        .groupBy("deal_rk", "months", F.col("version").isNull().alias("pause"))
+        .agg(F.max("version").alias("version"))
+    )
+    span = F.struct("version", "months")
+    gathered = spans.groupBy("deal_rk").agg(
+        F.collect_list(F.when(~F.col("pause"), span)).alias("versions"), F.collect_list(F.when(F.col("pause"), span)).alias("pauses")
+    )
+
+    def covers(span: Column) -> Column:
+        return (span["months"]["low"] <= F.col("month")) & (span["months"]["high"] >= F.col("month"))
+
+    lowest, highest = (F.lit(int(day[:4]) * 12 + int(day[5:7])) for day in (first, last))
     taken = (
-        versions.unionByName(pauses)
-        .filter(F.col("deal_rk").isNotNull())
-        .groupBy("deal_rk", "month_end")
-        .agg(F.max("version").alias("version"), F.max("on_holiday").alias("on_holiday"))
+        gathered.filter(F.size("versions") > 0)
+        .select("versions", "pauses", F.explode(F.sequence(lowest, highest)).alias("month"))
+        .select("month", F.array_max(F.filter("versions", covers))["version"].alias("version"), F.exists("pauses", covers).alias("on_holiday"))
         .filter(F.col("version").isNotNull())
     )
     amount = F.coalesce(F.col("version.deal_sum"), F.lit(0).cast("decimal(18,2)"))
     nought = F.lit(0).cast("decimal(18,2)")
-    return taken.groupBy("month_end", F.col("version.department_rk").alias("department_rk")).agg(
+    totals = taken.groupBy("month", F.col("version.department_rk").alias("department_rk")).agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum(amount).alias("total_sum"),
         F.count(F.when(F.col("on_holiday"), 1)).alias("holiday_deals"),
         F.sum(F.when(F.col("on_holiday"), amount).otherwise(nought)).alias("holiday_sum"),
     )
+    month_end = F.last_day(F.make_date(F.floor((F.col("month") - 1) / 12).cast("int"), (F.col("month") - 1) % 12 + 1, F.lit(1)))
+    return totals.select(month_end.alias("month_end"), *totals.columns[1:])

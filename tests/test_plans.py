@@ -33,6 +33,13 @@ def test_opening_repair_shuffles_once_and_prunes_columns(spark):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_holiday_exposure_tells_months_apart_after_the_last_shuffle_of_deals(spark):
+    text = plan(loan_queries.loan_holiday_exposure_by_month(spark, data_dir("sf0.001")))
+    above, below = text.split("Generate explode", 1)
+    assert "Generate explode" not in below
+    assert "Exchange hashpartitioning(deal_rk" not in above and "Exchange hashpartitioning(deal_rk" in below
+
+
 def test_marts_broadcast_their_dictionaries(spark):
     assert "BroadcastExchange" in plan(balance_queries.balance_turnover_mart(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in plan(loan_queries.loan_holiday_mart(spark, data_dir("sf0.001")))
