@@ -9,7 +9,8 @@ same table, reversed, writes Windows-1251 files.
 One distributed text scan inspects all files at once: per file it tells whether every
 line is valid UTF-8 and what the header line is. Only this per-file summary reaches
 the driver. Files are then read in groups of equal encoding and header, so columns
-are always matched by name, never by position, and the groups are unioned by name.
+are always matched by name, never by position, and the groups are unioned by name. A folder
+named ``*.csv`` with part files, as Spark writes it, counts as one file.
 
 The same scan tells whether a quoted value spans lines anywhere in a file: then some line has
 an odd number of quotes. Only such a file must be parsed by one task; all others are split
@@ -64,6 +65,17 @@ def clean_name(column: Column) -> Column:
     return F.when(name.rlike('^".*"$'), F.regexp_replace(F.regexp_replace(name, '^"|"$', ""), '""', '"')).otherwise(name)
 
 
+def _place() -> tuple[Column, Column, Column]:
+    """Path and name of the file a row is from, and a struct that orders the rows of a file.
+
+    A folder ``*.csv`` of ``part-*`` files, each with the header, is one file, as Spark writes it.
+    """
+    path = F.regexp_replace("_metadata.file_path", r"(?<=\.csv)/part-[^/]*$", "")
+    at = F.struct(F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    name = F.when(path == F.col("_metadata.file_path"), F.col("_metadata.file_name")).otherwise(F.element_at(F.split(path, "/"), -1))
+    return path, name, at
+
+
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per file: ``file_path, file_name, encoding, spans_lines, header``.
 
@@ -71,12 +83,8 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ``spans_lines`` tells whether a quoted value may hold a line break; ``header`` is the list
     of cleaned column names.
     """
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("__at"),
-        "value",
-    )
+    path, name, at = _place()
+    lines = spark.read.text(list(paths)).select(path.alias("file_path"), name.alias("file_name"), at.alias("__at"), "value")
     per_file = lines.groupBy("file_path", "file_name").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("__utf8"),
         F.bool_or(F.length(F.translate("value", '"', "")) % 2 != F.length("value") % 2).alias("spans_lines"),
@@ -118,12 +126,11 @@ def _read_group(spark: SparkSession, encoding: str, spans_lines: bool, header: t
         .schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))]))
         .csv(files)
     )
+    path, name, at = _place()
     decode = (lambda c: c) if encoding == "utf-8" else decode_windows_1251
     return raw.select(
-        *[decode(F.col(f"`{c}`")).alias(name) for c, name in zip(raw.columns, header, strict=True)],
-        F.col("_metadata.file_name").alias("__file"),
-        F.col("_metadata.file_path").alias("__path"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("__line"),
+        *[decode(F.col(f"`{c}`")).alias(column) for c, column in zip(raw.columns, header, strict=True)],
+        name.alias("__file"), path.alias("__path"), at.alias("__line"),
     )
 
 

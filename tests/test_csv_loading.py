@@ -70,6 +70,19 @@ def test_mixed_encodings_and_column_orders_match_by_name(spark, scratch):
     assert {s["file_name"]: s["encoding"] for s in summary} == {"a.csv": "utf-8", "b.csv": "windows-1251"}
 
 
+def test_a_folder_of_parts_is_one_file(spark, scratch):
+    folder = os.path.join(scratch, "p.csv")
+    os.mkdir(folder)
+    # Only the second part has letters beyond ASCII, and it makes the whole file Windows-1251.
+    write(folder, "part-00000-a.csv", "\n".join([HEADER, "9,plain,2023-01-01,"]) + "\n", "cp1251")
+    write(folder, "part-00001-a.csv", "\n".join([HEADER, *ROWS]) + "\n", "cp1251")
+    df, summary = csv.read_files(spark, [folder], PRODUCT_SCHEMA)
+    assert rows(df) == [*EXPECTED, (9, "plain", dt.date(2023, 1, 1), None)]
+    assert [(s["file_name"], s["encoding"]) for s in summary] == [("p.csv", "windows-1251")]
+    assert [r.product_rk for r in df.orderBy("__line").collect()] == [9, 1, 2, 3, 4, 5]
+    assert [tuple(r) for r in csv.file_records(spark, [folder]).collect()] == [("p.csv", "windows-1251", 6)]
+
+
 def test_missing_column_fails_before_any_write(spark, scratch):
     bad = write(scratch, "bad.csv", "product_rk,product_name,effective_from_date\n1,x,2023-01-01\n", "utf-8")
     store = TableStore(spark, os.path.join(scratch, "store"))
