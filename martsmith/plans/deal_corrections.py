@@ -35,10 +35,12 @@ def one_delivery(deals: DataFrame, choose: Callable[..., Column]) -> DataFrame:
     Of rows delivered at the same time the greatest counts, NULL being lowest. Rows without a
     deal or a start date have no key to be found by and are left out.
     """
-    keyed = deals.dropna(subset=DEAL_VERSION_KEY)
-    per_time = keyed.groupBy(*DEAL_VERSION_KEY, "processed_dttm").agg(F.max(F.struct(*VALUES)).alias("row"))
-    chosen = choose(F.struct("processed_dttm", "row"), F.struct("processed_dttm"))
-    found = per_time.groupBy(*DEAL_VERSION_KEY).agg(chosen.alias("chosen"))
+    sent_at = F.unix_micros(F.col("processed_dttm").cast("timestamp"))
+    if choose is F.min_by:
+        # The greatest is the earliest, and a row without a time comes before all others.
+        sent_at = F.coalesce(-sent_at, F.lit(2**63 - 1))
+    rank = F.struct(sent_at.alias("at"), F.struct(*VALUES).alias("row"), "processed_dttm")
+    found = deals.dropna(subset=DEAL_VERSION_KEY).groupBy(*DEAL_VERSION_KEY).agg(F.max(rank).alias("chosen"))
     return found.select(*DEAL_VERSION_KEY, "chosen.row.*", "chosen.processed_dttm").select(*DEAL_COLUMNS, "processed_dttm")
 
 
