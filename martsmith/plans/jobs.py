@@ -144,6 +144,23 @@ def balance_job(store: TableStore, mart: str = "account_balance_turnover") -> di
 # ------------------------------------------------------------------ CSV loads
 
 
+# So many keys are sent to every task rather than joined by a shuffle of whole rows.
+FEW_KEYS = 100_000
+
+
+def _not_stored(store: TableStore, rows: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Rows of ``rows`` whose key ``existing`` lacks or that have none; None if more than ``FEW_KEYS`` keys are new.
+
+    Only keys are shuffled to find that out, so files that were loaded before cost little.
+    """
+    found = rows.select(*keys).dropna().distinct().join(existing.select(*keys).distinct(), keys, "left_anti")
+    new = store.keep(found, "new_keys")
+    if new.count() > FEW_KEYS:
+        return None
+    loose = F.greatest(*[F.col(key).isNull() for key in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+    return rows.filter(loose).unionByName(rows.join(F.broadcast(new), keys, "left_semi").select(*rows.columns))
+
+
 def load_csv(
     store: TableStore,
     table: str,
@@ -169,6 +186,9 @@ def load_csv(
     staged = store.keep(rows, f"{table}_read")
     readable = staged.filter(F.size("__unreadable") == 0).drop("__unreadable", "__cells") if set_aside else staged
     existing = store.read(table) if store.exists(table) else None
+    fresh = _not_stored(store, readable, existing, keys) if keys and existing is not None else None
+    if fresh is not None:
+        readable, existing = fresh, None
     new = csv.insert_ignore(existing, readable.withColumn("__from", F.col("__file")), keys, ["__file", "__line"])
     appended = store.keep(new, f"{table}_new")
     none = F.lit(0).cast("bigint")

@@ -113,6 +113,26 @@ def test_keyed_reload_appends_only_keyless_rows(spark, scratch):
     assert store.read("products").count() == 7
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_a_later_file_adds_the_first_row_of_each_new_key(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(jobs, "FEW_KEYS", few)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    keys = ["product_rk", "effective_from_date"]
+    jobs.load_csv(store, "products", [write(scratch, "a.csv", "\n".join([HEADER, *ROWS]) + "\n", "utf-8")], PRODUCT_SCHEMA, keys)
+    later = [HEADER, "1,stored,2023-01-01,", "8,first,2023-01-01,", "8,second,2023-01-01,", ",loose,2023-01-01,", ",loose,2023-01-01,"]
+    report, appended = jobs.load_csv(store, "products", [write(scratch, "b.csv", "\n".join(later) + "\n", "utf-8")], PRODUCT_SCHEMA, keys)
+    assert sorted(row.product_name for row in appended.collect()) == ["first", "loose", "loose"]
+    assert (report["rows_appended"], report["rows_skipped"], store.read("products").count()) == (3, 2, 8)
+
+
+def test_a_reload_shuffles_no_whole_rows(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    keys = ["product_rk", "effective_from_date"]
+    rows = spark.createDataFrame([(1, "x", dt.date(2023, 1, 1), None)], PRODUCT_SCHEMA)
+    left = jobs._not_stored(store, rows, rows, keys)
+    assert left.count() == 0 and "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_windows_1251_round_trip(spark):
     text = "Съешь же ещё этих мягких французских булок, да выпей чаю №1"
     df = spark.createDataFrame([(text,)], "s string")
