@@ -213,13 +213,35 @@ def read_files(
     return rows.filter(readable).drop("__unreadable", "__cells"), summary
 
 
+# Size of the bitmap that marks contested keys: it travels to every task, whatever the number of keys.
+CONTESTED_BITS = 1 << 26
+
+
+def _contested(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``batch`` and a condition that holds for each row whose key another row has, here or in ``target``.
+
+    It may hold for a few other rows too. Only keys are shuffled to find that out.
+    """
+    held = batch.select(*keys)
+    if target is not None:
+        held = held.unionByName(target.select(*keys).distinct())
+    shared = held.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > 1)
+    place = F.pmod(F.xxhash64(*[F.col(k).cast(held.schema[k].dataType) for k in keys]), F.lit(CONTESTED_BITS))
+    word = F.floor(place / 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)).cast("int"))
+    words = shared.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    marked = batch.join(F.broadcast(words), word == F.col("__word"), "left")
+    return marked, F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))
+
+
 def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` to append: the first row of each new key, plus keyless rows.
 
     A row is skipped when its key is already in ``target`` or an earlier batch row
     (by ``order``) has it; a NULL key part never conflicts. With no keys every row is
-    appended. The first row per key is chosen by aggregation (``min_by``), which
-    combines map-side, so a key repeated many times never gathers in one task.
+    appended. Rows whose key no other row has pass as they are; only the others are shuffled.
+    Their first row per key is chosen by aggregation (``min_by``), which combines map-side, so
+    a key repeated many times never gathers in one task. ``batch`` is read more than once.
     """
     columns = [c for c in batch.columns if c not in order]
     if not keys:
@@ -227,13 +249,13 @@ def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     keyless = F.lit(False)
     for k in keys:
         keyless = keyless | F.col(k).isNull()
-    loose = batch.filter(keyless).select(*columns)
+    marked, contested = _contested(target, batch.filter(~keyless), keys)
     firsts = (
-        batch.filter(~keyless)
+        marked.filter(contested)
         .groupBy(*keys)
         .agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("__row"))
         .select("__row.*")
     )
     if target is not None:
         firsts = firsts.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return loose.unionByName(firsts.select(*columns))
+    return batch.filter(keyless).select(*columns).unionByName(marked.filter(~contested).select(*columns)).unionByName(firsts.select(*columns))

@@ -84,7 +84,7 @@ class TableStore:
     def keep(self, df: DataFrame, name: str = "intermediate") -> DataFrame:
         """Write an intermediate result and read it back; :meth:`remove_superseded` deletes it."""
         path = self._new_version(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def switch(self, table: str, path: str) -> None:

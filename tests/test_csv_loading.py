@@ -103,6 +103,17 @@ def test_insert_ignore_keeps_existing_then_first_row(spark):
     assert len(csv.insert_ignore(target, batch, [], ["o"]).collect()) == 5
 
 
+def test_rows_whose_key_no_other_row_has_are_not_shuffled(spark, scratch):
+    rows = [(k, f"name {k}", k) for k in range(4_000)] + [(7, "again", -1), (8, "again", 9_000), (None, "loose", 0)]
+    spark.createDataFrame(rows, "k bigint, v string, o int").write.parquet(f"{scratch}/batch")
+    target = spark.createDataFrame([(5, "old")], "k int, v string")
+    new = csv.insert_ignore(target, spark.read.parquet(f"{scratch}/batch"), ["k"], ["o"])
+    found = {(row.k, row.v) for row in new.collect()}
+    assert found == {(k, v) for k, v, _ in rows if k != 5 and (k, v) not in ((7, "name 7"), (8, "again"))}
+    marked, contested = csv._contested(target, spark.read.parquet(f"{scratch}/batch").filter("k IS NOT NULL"), ["k"])
+    assert {row.k for row in marked.filter(contested).collect()} == {5, 7, 8}
+
+
 def test_keyed_reload_appends_only_keyless_rows(spark, scratch):
     path = write(scratch, "p.csv", "\n".join([HEADER, *ROWS, ",orphan,2023-01-01,"]) + "\n", "utf-8")
     store = TableStore(spark, os.path.join(scratch, "store"))
