@@ -4,8 +4,8 @@ Both token rows of a text are cut where tokens of either end at the same byte. T
 such group are linked. How many texts hold a link tells which token of one vocabulary stands for
 which of the other.
 
-Ends come from the libraries' own spans, which count characters. They are coarse: several tokens
-may share a character. So each token's decoded bytes refine its end inside the character.
+A token ends where the bytes of all tokens up to it end, since the tokens of a text spell it byte
+by byte; that is checked. The libraries' own spans count characters, which several tokens may share.
 
 A single space between other characters is such a cut in both tokenizers, if their definitions
 say so. Texts are then aligned piece by piece, and a piece that was seen before costs one look-up.
@@ -16,12 +16,12 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import os
 import pathlib
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, compress
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -74,36 +74,26 @@ class Vocabulary:
 
 
 class Tokens:
-    """The tokens of many pieces of text, end to end: their ids, their pieces and where they end."""
+    """The tokens of many pieces of text, end to end: their ids and their pieces."""
 
-    def __init__(self, vocabulary: Vocabulary, ids: list[list[int]], span_ends: Iterable[Sequence[int]]):
+    def __init__(self, vocabulary: Vocabulary, ids: list[list[int]]):
         self.vocabulary = vocabulary
-        self.counts = np.array([len(row) for row in ids], dtype=np.int64)
+        self.counts = np.fromiter(map(len, ids), np.int64, len(ids))
         self.ids = _flat(ids, self.counts)
         self.piece = np.repeat(np.arange(len(ids)), self.counts)
-        self.spans = _flat(span_ends, self.counts)
 
     def keep(self, pieces: np.ndarray) -> None:
         kept = pieces[self.piece]
-        self.ids, self.piece, self.spans = self.ids[kept], self.piece[kept], self.spans[kept]
+        self.ids, self.piece = self.ids[kept], self.piece[kept]
         self.counts = np.where(pieces, self.counts, 0)
 
     def bytes_of_pieces(self) -> np.ndarray:
         sizes = self.vocabulary.sizes[self.ids]
         return np.bincount(self.piece, weights=sizes, minlength=len(self.counts)).astype(np.int64)
 
-    def ends(self, characters: np.ndarray, first_character: np.ndarray) -> np.ndarray:
-        """The byte after each token.
-
-        ``characters`` are the bytes where characters begin. A span's end is taken where its
-        length is that of the token's bytes. Elsewhere the token shares a character with others,
-        and its own bytes tell where it ends inside.
-        """
-        ends = characters[first_character[self.piece] + self.spans]
-        sizes = self.vocabulary.sizes[self.ids]
-        shared = np.diff(ends, prepend=0) != sizes
-        ends[shared] = np.cumsum(sizes)[shared]
-        return ends
+    def ends(self) -> np.ndarray:
+        """The byte after each token, counted over all pieces."""
+        return np.cumsum(self.vocabulary.sizes[self.ids])
 
 
 class Aligner:
@@ -113,6 +103,8 @@ class Aligner:
         import sentencepiece
         import tokenizers
 
+        # Spark's tasks use all cores already; more threads in each only wait for one another.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = tokenizers.Tokenizer.from_buffer(byte_level)
         self.a.no_truncation()
         self.a.no_padding()
@@ -154,11 +146,8 @@ class Aligner:
     def learn(self, pieces: list[str]) -> None:
         """Align pieces of text that are not known yet. One that its tokens do not spell has no groups."""
         texts = [" " + piece for piece in pieces]
-        encoded = self.a.encode_batch(texts, add_special_tokens=False)
-        spans = self.b.encode(pieces, return_type="offset_mapping", num_threads=1)
-        a = Tokens(self.a_vocabulary, [e.ids for e in encoded], (map(itemgetter(1), e.offsets) for e in encoded))
-        b = Tokens(self.b_vocabulary, [s["ids"] for s in spans], (map(itemgetter(1), s["offsets"]) for s in spans))
-        b.spans += 1  # the space before the text
+        a = Tokens(self.a_vocabulary, [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        b = Tokens(self.b_vocabulary, self.b.encode(pieces, num_threads=1))
         sizes = np.array([len(text.encode()) for text in texts])
         exact = (a.bytes_of_pieces() == sizes) & (b.bytes_of_pieces() == sizes)
         for tokens in (a, b):
@@ -168,11 +157,7 @@ class Aligner:
             exact[np.repeat(np.arange(len(texts)), np.where(exact, sizes, 0))[wrong]] = False
         a.keep(exact)
         b.keep(exact)
-        data = np.frombuffer("".join(compress(texts, exact)).encode(), np.uint8)
-        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        lengths = np.where(exact, [len(text) for text in texts], 0)
-        first_character = np.cumsum(lengths) - lengths
-        a_ends, b_ends = a.ends(characters, first_character), b.ends(characters, first_character)
+        a_ends, b_ends = a.ends(), b.ends()
         cuts = np.intersect1d(a_ends, b_ends)
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         piece_of = np.zeros(len(cuts), dtype=np.int64)

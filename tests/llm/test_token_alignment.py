@@ -88,3 +88,11 @@ def test_groups_as_text_and_no_rows(spark):
     (row,) = token_alignment.align_tokens(docs, *PATHS, keep_groups=True).collect()
     assert hashlib.sha256(row.groups.encode()).hexdigest() == row.groups_sha256 and row.groups.count("|") == row.n_groups
     assert scored(docs.limit(0)) == []
+
+
+def test_tokens_end_where_their_bytes_end():
+    # The second and third token share a character of two bytes.
+    vocabulary = token_alignment.Vocabulary([b" a", b"\xd0", b"\x96", b"bcd"])
+    tokens = token_alignment.Tokens(vocabulary, [[0, 1, 2], [], [3, 0]])
+    assert tokens.ends().tolist() == [2, 3, 4, 7, 9]
+    assert tokens.bytes_of_pieces().tolist() == [4, 0, 5]
