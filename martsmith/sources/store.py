@@ -73,7 +73,7 @@ class TableStore:
         observed = Observation() if counts else None
         if observed:
             df = df.observe(observed, *[column.alias(name) for name, column in counts.items()])
-        df.select(*[c for c in df.columns if not c.startswith("__")]).write.mode(mode).parquet(path)
+        df.select(*[c for c in df.columns if not c.startswith("__")]).write.mode(mode).option("compression", "zstd").parquet(path)
         return dict(observed.get) if observed else {}
 
     def _new_version(self, table: str) -> str:
